@@ -22,16 +22,21 @@ def successful(details: DataFrame) -> DataFrame:
 
 
 def latest_per_job(details: DataFrame) -> DataFrame:
-    """Per job.id, its latest successful fetch (ties: the greater requested_id)."""
+    """Per job.id, its latest successful fetch (ties: the smaller requested_id)."""
     s = successful(details).filter(F.col("job.id").isNotNull())
     cols = s.columns
     return (
         s.groupBy(F.col("job.id").alias("_jid"))
-        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "requested_id")).alias("d"))
+        .agg(F.min_by(F.struct(*cols), latest_first()).alias("d"))
         .select("d.*")
     )
 
 
+def latest_first():
+    """Ordering key for min_by: latest fetched_at first, then the smaller requested_id."""
+    return F.struct((-F.unix_micros("fetched_at")).alias("f"), F.col("requested_id"))
+
+
 def job_number_keys(job: str = "job"):
     """The two spellings of a detail's job number that a lookup may use."""
     j = F.col(job)
@@ -49,7 +54,7 @@ def latest_by_job_number(details: DataFrame) -> DataFrame:
     keyed = s.select(F.explode(job_number_keys()).alias("job_key"), *cols)
     return (
         keyed.groupBy("job_key")
-        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "requested_id")).alias("d"))
+        .agg(F.min_by(F.struct(*cols), latest_first()).alias("d"))
         .select("job_key", "d.*")
     )
 
