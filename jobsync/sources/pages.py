@@ -116,8 +116,10 @@ def implied_last_page(meta: DataFrame) -> DataFrame:
     return m.withColumn("implied_last", last.cast("int"))
 
 
-def request_cutoffs(parsed: DataFrame) -> DataFrame:
-    """Per (feed, request): the last page a paging reader reaches (0 when none)."""
+def request_stops(parsed: DataFrame) -> DataFrame:
+    """Per (feed, request): ``rule_cut``, the page after which the paging facts or
+    an invalid or empty page stop reading (null while unknown), and ``gap_cut``, the
+    last page before the first missing one (0 when page 1 is missing)."""
     meta = parsed.select(*KEY, "valid", "n_records", "rule", "total_pages", "records_total", "last_by_link")
     stop_before = F.when(~F.col("valid") | F.coalesce(F.col("n_records") <= 0, F.lit(True)), F.col("page") - 1)
     # Only the page being read can end the request by its paging facts; for the
@@ -134,19 +136,27 @@ def request_cutoffs(parsed: DataFrame) -> DataFrame:
                          F.greatest(F.ceil(F.coalesce(F.col("records_total"), F.lit(0)) / F.col("n_records")),
                                     F.lit(1))).alias("rt_last")))
     own = meta.join(p1, ["feed", "request"], "left").select(
-        "feed", "request", "page", F.least(stop_before, stop_after).alias("c"))
+        "feed", "request", "page", F.least(stop_before, stop_after).alias("rule_c"),
+        F.lit(None).cast("int").alias("gap_c"))
     present = meta.select(*KEY)
     successors = present.select("feed", "request", (F.col("page") - 1).alias("page"))
-    gap = present.join(successors, KEY, "left_anti").select("feed", "request", "page", F.col("page").alias("c"))
+    gap = present.join(successors, KEY, "left_anti").select(
+        "feed", "request", "page", F.lit(None).cast("int").alias("rule_c"), F.col("page").alias("gap_c"))
     return (
         own.unionByName(gap)
         .groupBy("feed", "request")
-        .agg(F.min("c").alias("cutoff"), F.min("page").alias("first_page"))
-        .select("feed", "request",
-                F.when(F.col("first_page") > 1, F.lit(0)).otherwise(F.col("cutoff")).cast("int").alias("cutoff"))
+        .agg(F.min("rule_c").alias("rule_cut"), F.min("gap_c").alias("gap_cut"), F.min("page").alias("first_page"))
+        .select("feed", "request", F.col("rule_cut").cast("int").alias("rule_cut"),
+                F.when(F.col("first_page") > 1, F.lit(0)).otherwise(F.col("gap_cut")).cast("int").alias("gap_cut"))
     )
 
 
+def request_cutoffs(parsed: DataFrame) -> DataFrame:
+    """Per (feed, request): the last page a paging reader reaches (0 when none)."""
+    st = request_stops(parsed)
+    return st.select("feed", "request", F.least("rule_cut", "gap_cut").alias("cutoff"))
+
+
 def read_pages(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
     """Parsed pages a paging reader would read: one row per read page."""
     parsed = parse_pages(latest_landings(pages, feeds))
