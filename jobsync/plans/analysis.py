@@ -8,7 +8,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsync.functions.contacts import site_contact
 from jobsync.functions.keys import detail_job_number
 from jobsync.operators.clusters import components, identifiers
 from jobsync.operators.quarantine import map_with_quarantine as apply_isolated
