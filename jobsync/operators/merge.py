@@ -5,7 +5,8 @@ of a key; keys may repeat and may be blank.  A merge returns the new state of
 the whole table with an ``action`` column ('created', 'updated' or 'kept') and
 ``prev`` (the target's old values of the written columns, for change logs).
 
-Every merge joins on ``record_id``: the per-key first row is found with a
+Inserted rows get new record ids after the table's largest.  Every merge joins
+on ``record_id``: the per-key first row is found with a
 map-side-combinable ``min(record_id)`` aggregate, the (unique-per-key) source is
 joined to that, and only then joined to the table by ``record_id``, which is
 unique.  A key held by a third of the table therefore never lands in one task.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsync.functions.text import is_blank
+from jobsync.operators.ordering import global_index
 
 RID = "record_id"
 
@@ -80,10 +82,16 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns: list[str],
     if not insert:
         return updated
     new = keyed.filter(F.col("_first").isNull())
+    # Inserted rows get fresh record ids after the table's largest, in key order,
+    # so a later merge over the result finds them as first rows.
+    top = target.agg(F.coalesce(F.max(RID), F.lit(0)).cast("bigint")).scalar()
+    new = global_index(new, [F.col(key)], "_idx").withColumn("_rid", top + F.col("_idx"))
     ins_cols = []
     types = dict((f.name, f.dataType) for f in target.schema.fields)
     for c in target.columns:
-        if c == key:
+        if c == RID:
+            ins_cols.append(F.col("_rid").cast(types[c]).alias(c))
+        elif c == key:
             ins_cols.append(F.col(key).cast(types[c]).alias(c))
         elif c in cols:
             ins_cols.append(F.col(c).cast(types[c]).alias(c))
