@@ -21,8 +21,8 @@ def spark():
          .config("spark.jobsync.warehouse", scratch + "/warehouse")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield s
 
 
