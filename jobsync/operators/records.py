@@ -21,11 +21,20 @@ from jobsync.functions.dates import DEFAULT_AS_OF, as_of_day, text_utc_day
 from jobsync.functions.keys import detail_job_number
 from jobsync.functions.text import first_nonblank, is_truthy, pick
 
-J = F.col("job")
+class _JobFields:
+    """Fields of the ``job`` struct column.  Columns are built when used, so the
+    module imports without a running Spark session."""
 
+    def __getitem__(self, name: str) -> Column:
+        return F.col("job")[name]
 
-def job_status(job: Column = J) -> Column:
+
+J = _JobFields()
+
+
+def job_status(job: Column | None = None) -> Column:
     """First non-blank of job_status, status_name, else ''."""
+    job = F.col("job") if job is None else job
     return F.coalesce(first_nonblank(job["job_status"], job["status_name"]), F.lit(""))
 
 

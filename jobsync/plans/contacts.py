@@ -17,12 +17,13 @@ from jobsync.functions.contacts import CONTACT_COLUMNS, contact_email, contact_p
 from jobsync.functions.dates import DEFAULT_AS_OF, as_of_literal
 from jobsync.functions.keys import number_value, with_prefix
 from jobsync.functions.text import is_blank, is_truthy
+from jobsync.operators.records import J as JOB_FIELDS
 from jobsync.plans.audits import CONTACT_REQUIRED
 from jobsync.sinks import append, stage, write_version
 from jobsync.sources import details as det
 from jobsync.sources.tables import read_table
 
-J = F.col("job")
+J = JOB_FIELDS
 
 
 def _roles() -> list[tuple[str, Column]]:

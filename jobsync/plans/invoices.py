@@ -60,7 +60,8 @@ def discover_invoices(spark: SparkSession, root: str) -> DataFrame:
     return discover(latest, feed)
 
 
-def _status(job: Column = F.col("job")) -> Column:
+def _status(job: Column | None = None) -> Column:
+    job = F.col("job") if job is None else job
     return F.coalesce(first_nonblank(job["job_status"], job["status_name"]), F.lit(""))
 
 
