@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsync.functions.dates import DEFAULT_AS_OF, as_of_literal, parse_instant, utc_day
 from jobsync.functions.jsonval import is_string, vtext
+from jobsync.functions.keys import job_number
 from jobsync.functions.text import contains_any, keyword_score
 from jobsync.plans.common import summaries, summary_status_truthy
 from jobsync.plans.landing import financial_activity
@@ -72,7 +73,9 @@ def overlay_detail(spark: SparkSession, root: str) -> DataFrame:
 def latest_active_jobs(pages: DataFrame) -> DataFrame:
     """Summaries of the latest landed active-list request, first occurrence per job
     number, with their arrival order (page, position)."""
-    recs = pg.latest_request(summaries(pages, ["active_jobs"]), "active_jobs").filter(F.col("job_number").isNotNull())
+    recs = (pg.latest_request(pg.scan_records(pages, ["active_jobs"]), "active_jobs")
+            .withColumn("job_number", job_number(vtext("rec", "internal_id"), vtext("rec", "internal_job_id")))
+            .filter(F.col("job_number").isNotNull()))
     return (recs.groupBy("job_number").agg(F.min_by(F.struct("page", "position", "rec"),
                                                     F.struct("page", "position")).alias("r"))
             .select("job_number", "r.page", "r.position", "r.rec"))
@@ -157,10 +160,12 @@ def prioritize_jobs(spark: SparkSession, root: str, k: int = 50, bypass: int = 2
     ``bypass`` jobs or fewer pass whole, in arrival order."""
     jobs = latest_active_jobs(read_table(spark, root, "landed_pages"))
     scored = jobs.select("job_number", "page", "position", invoice_score(as_of=as_of).alias("score"))
-    n = jobs.agg(F.count(F.lit(1))).scalar()
-    top = scored.orderBy(F.col("score").desc(), "page", "position").limit(max(k, bypass))
-    # At most max(k, bypass) rows reach this window.
-    w = Window.orderBy(F.when(n <= bypass, F.lit(0)).otherwise(-F.col("score")), "page", "position")
-    ranked = top.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= F.when(n <= bypass, F.lit(bypass)).otherwise(F.lit(k))).select(
+    # The top max(k, bypass + 1) rows hold the whole list exactly when it has at
+    # most ``bypass`` jobs, so the size test needs no second pass over the jobs.
+    top = scored.orderBy(F.col("score").desc(), "page", "position").limit(max(k, bypass + 1))
+    # At most max(k, bypass + 1) rows reach these windows.
+    small = F.count(F.lit(1)).over(Window.partitionBy()) <= bypass
+    w = Window.orderBy(F.when(F.col("_small"), F.lit(0)).otherwise(-F.col("score")), "page", "position")
+    ranked = top.withColumn("_small", small).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= F.when(F.col("_small"), F.lit(bypass)).otherwise(F.lit(k))).select(
         "job_number", "score", "rank")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsync.functions.jsonval import is_json_null_or_absent, vfield
+from jobsync.sinks import stage
 
 # Per feed: the member holding the records, and how the request's last page is
 # announced.  ``total_pages``: ``paging.total_pages`` (missing means 1);
@@ -123,21 +124,18 @@ def request_stops(parsed: DataFrame) -> DataFrame:
     meta = parsed.select(*KEY, "valid", "n_records", "rule", "total_pages", "records_total", "last_by_link")
     stop_before = F.when(~F.col("valid") | F.coalesce(F.col("n_records") <= 0, F.lit(True)), F.col("page") - 1)
     # Only the page being read can end the request by its paging facts; for the
-    # records-total rule the facts come from page 1.
+    # records-total rule the facts come from page 1, which also holds the page size.
+    rt_last = F.when(F.col("n_records") > 0,
+                     F.greatest(F.ceil(F.coalesce(F.col("records_total"), F.lit(0)) / F.col("n_records")),
+                                F.lit(1)))
     stop_after = (
         F.when(F.col("rule") == "total_pages",
                F.when(F.col("page") >= F.coalesce(F.col("total_pages"), F.lit(0)), F.col("page")))
-        .when(F.col("rule") == "records_total", F.when(F.col("page") == 1, F.col("rt_last")))
+        .when(F.col("rule") == "records_total", F.when(F.col("page") == 1, rt_last))
         .otherwise(F.when(F.coalesce(F.col("last_by_link"), F.lit(True)), F.col("page")))
     )
-    p1 = (meta.filter(F.col("page") == 1)
-          .select("feed", "request",
-                  F.when(F.col("n_records") > 0,
-                         F.greatest(F.ceil(F.coalesce(F.col("records_total"), F.lit(0)) / F.col("n_records")),
-                                    F.lit(1))).alias("rt_last")))
-    own = meta.join(p1, ["feed", "request"], "left").select(
-        "feed", "request", "page", F.least(stop_before, stop_after).alias("rule_c"),
-        F.lit(None).cast("int").alias("gap_c"))
+    own = meta.select("feed", "request", "page", F.least(stop_before, stop_after).alias("rule_c"),
+                      F.lit(None).cast("int").alias("gap_c"))
     present = meta.select(*KEY)
     successors = present.select("feed", "request", (F.col("page") - 1).alias("page"))
     gap = present.join(successors, KEY, "left_anti").select(
@@ -158,8 +156,12 @@ def request_cutoffs(parsed: DataFrame) -> DataFrame:
 
 
 def read_pages(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
-    """Parsed pages a paging reader would read: one row per read page."""
-    parsed = parse_pages(latest_landings(pages, feeds))
+    """Parsed pages a paging reader would read: one row per read page.
+
+    The latest landings are parsed once and written out; the stop rules then read
+    only the small paging columns of that copy, and the records are taken from it,
+    so no body is parsed or shuffled twice."""
+    parsed = stage(parse_pages(latest_landings(pages, feeds)), "parsed_pages")
     cut = request_cutoffs(parsed)
     return parsed.join(cut, ["feed", "request"]).filter(F.col("page") <= F.col("cutoff")).drop("cutoff")
 
