@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import importlib
 
 import duckdb
@@ -24,7 +25,23 @@ def job(name):
     raise KeyError(name)
 
 
+def _json_value(x):
+    """JSON compared by value: integral numbers as integers, keys sorted."""
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    if isinstance(x, list):
+        return [_json_value(y) for y in x]
+    if isinstance(x, dict):
+        return {k: _json_value(y) for k, y in x.items()}
+    return x
+
+
 def norm(v):
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return json.dumps(_json_value(json.loads(v)), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
