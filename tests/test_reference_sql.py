@@ -64,3 +64,22 @@ def test_job_matches_reference_sql(spark, data_dir, sample, name):
     want = sorted((tuple(norm(x) for x in r) for r in con.execute(oracle_queries()[name]).fetchall()), key=repr)
     got = sorted((tuple(norm(x) for x in r) for r in job(name)(spark, root).collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("days", [0, 30])
+def test_quote_followups_for_other_days(spark, data_dir, days):
+    from jobsync.plans.invoices import export_quote_followups
+
+    root = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in SYNC_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+    day_filter = "WHERE sent_date = DATE '2027-01-01' - INTERVAL 7 DAY"
+    sql = oracle_queries()["export_quote_followups"]
+    assert day_filter in sql
+    sql = sql.replace(day_filter, "" if days == 0 else day_filter.replace("7 DAY", f"{days} DAY"))
+    want = sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    got = sorted((tuple(norm(x) for x in r) for r in export_quote_followups(spark, root, days_ago=days).collect()),
+                 key=repr)
+    assert got == want and want
