@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from jobsync.functions.text import is_blank
 from jobsync.operators.ordering import global_index
+from jobsync.sinks import stage
 
 RID = "record_id"
 
@@ -63,7 +64,9 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns: list[str],
     sk = source_key or key
     src = source.select(F.col(sk).alias(key), *[F.col(c) for c in columns if c != key])
     cols = [c for c in columns if c != key]
-    keyed = src.join(first_rows(target, key), key, "left")
+    # The keyed source feeds the update join, the insert numbering and its range
+    # sampling; it is written once so its plan (scans, parses, lookups) runs once.
+    keyed = stage(src.join(first_rows(target, key), key, "left"), "merge_source")
     upd = keyed.filter(F.col("_first").isNotNull()).select(
         F.col("_first").alias(RID), *[F.col(c) for c in cols]).alias("_s")
     t = target.alias("_t").join(upd, F.col(f"_t.{RID}") == F.col(f"_s.{RID}"), "left")

@@ -194,32 +194,36 @@ def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 
     started = now_utc()
     pages = read_table(spark, root, "landed_pages")
-    refs = harvest(pages, "invoice_refs", ["board"]).distinct()
+    # Written once: the board references feed two joins and the size gate.
+    refs = stage(harvest(pages, "invoice_refs", ["board"]).distinct(), "board_invoice_refs")
     wo = works_order_invoices(spark, root).join(
         refs.filter(F.col("kind") == "works_order").select(F.col("id").alias("order_id")), "order_id", "left_semi")
     inv_recs = pg.scan_records(pages, ["invoices"])
     cust = (inv_recs.select(vtext("rec", "id").alias("id"), *invoice_fields(as_of=as_of))
             .join(refs.filter(F.col("kind") == "customer_invoice").select("id"), "id", "left_semi")
             .select(F.lit("customer_invoice").alias("source"), "invoice_number", "invoice_status", "total"))
-    board = wo.select(F.concat(F.lit("works_order_"), F.col("source")).alias("source"),
-                      "invoice_number", "invoice_status", "total").unionByName(cust)
-    n_board = board.agg(F.count(F.lit(1))).scalar()
-    top = prioritize_jobs(spark, root, as_of=as_of).select("job_number")
-    latest = det.latest_per_job(read_table(spark, root, "job_details"))
-    found = discover(latest, inv_recs).join(top, "job_number", "left_semi")
-    nested = latest.select(detail_job_number().alias("job_number"),
-                           F.explode(F.coalesce("job.invoices", "invoices")).alias("inv")).select(
-        _nested_number(F.col("inv")).alias("invoice_number"),
-        F.coalesce(F.col("inv.status"), F.lit("Unknown")).alias("invoice_status"),
-        F.coalesce(F.col("inv.total"), _money(PLACEHOLDER_AMOUNT)).alias("total"))
-    fallback = (found.join(nested, "invoice_number", "left")
-                .select(F.concat(F.lit("job_"), F.col("source")).alias("source"), "invoice_number",
-                        F.coalesce("invoice_status", F.lit("Unknown")).alias("invoice_status"),
-                        F.coalesce("total", _money(PLACEHOLDER_AMOUNT)).alias("total"))
-                .filter(n_board == 0))
-    source = (board.unionByName(fallback).filter(F.col("invoice_number").isNotNull())
-              .groupBy("invoice_number").agg(F.min_by(F.struct("source", "invoice_status", "total"),
-                                                      F.col("source")).alias("s")).select("invoice_number", "s.*"))
+    board = stage(wo.select(F.concat(F.lit("works_order_"), F.col("source")).alias("source"),
+                            "invoice_number", "invoice_status", "total").unionByName(cust), "board_invoices")
+    # The fallback scores and searches every job, so it is only built when the
+    # board holds no invoice (a one-row check of the written board rows).
+    if board.isEmpty():
+        top = prioritize_jobs(spark, root, as_of=as_of).select("job_number")
+        latest = det.latest_per_job(read_table(spark, root, "job_details"))
+        found = discover(latest, inv_recs).join(top, "job_number", "left_semi")
+        nested = latest.select(detail_job_number().alias("job_number"),
+                               F.explode(F.coalesce("job.invoices", "invoices")).alias("inv")).select(
+            _nested_number(F.col("inv")).alias("invoice_number"),
+            F.coalesce(F.col("inv.status"), F.lit("Unknown")).alias("invoice_status"),
+            F.coalesce(F.col("inv.total"), _money(PLACEHOLDER_AMOUNT)).alias("total"))
+        chosen = (found.join(nested, "invoice_number", "left")
+                  .select(F.concat(F.lit("job_"), F.col("source")).alias("source"), "invoice_number",
+                          F.coalesce("invoice_status", F.lit("Unknown")).alias("invoice_status"),
+                          F.coalesce("total", _money(PLACEHOLDER_AMOUNT)).alias("total")))
+    else:
+        chosen = board
+    source = (chosen.filter(F.col("invoice_number").isNotNull())
+              .groupBy("invoice_number").agg(F.min(F.struct("source", "invoice_status", "total")).alias("s"))
+              .select("invoice_number", "s.*"))
     target = read_table(spark, root, "target_invoices")
     merged = stage(upsert(target, source.drop("source"), "invoice_number", ["invoice_status", "total"]),
                    "sync_invoices")
