@@ -89,8 +89,7 @@ def sync_status_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
         F.concat(F.lit("WO-"), F.col("job.id")).alias("invoice_number"), "job_number",
         F.lit(PLACEHOLDER_STATUS).alias("invoice_status"), _money(PLACEHOLDER_AMOUNT).alias("total"))
     source = (nested.unionByName(placeholders).filter(F.col("invoice_number").isNotNull())
-              .groupBy("invoice_number").agg(F.min_by(F.struct("job_number", "invoice_status", "total"),
-                                                      F.col("job_number")).alias("s"))
+              .groupBy("invoice_number").agg(F.min(F.struct("job_number", "invoice_status", "total")).alias("s"))
               .select("invoice_number", "s.*"))
     target = read_table(spark, root, "target_invoices")
     merged = stage(upsert(target, source, "invoice_number", ["job_number", "invoice_status", "total"]),
