@@ -14,12 +14,13 @@ import pytest
 from jobsync.plans.sql import oracle_queries
 from jobsync.sources.tables import SYNC_TABLES
 
-MODULES = ["audits", "changes", "details", "landing", "selection", "invoices", "jobs_sync", "contacts", "analysis"]
+MODULES = ["audits", "changes", "details", "landing", "selection", "invoices", "jobs_sync", "contacts", "analysis",
+           "jobsync.streaming.jobs"]
 
 
 def job(name):
     for m in MODULES:
-        mod = importlib.import_module(f"jobsync.plans.{m}")
+        mod = importlib.import_module(m if "." in m else f"jobsync.plans.{m}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
