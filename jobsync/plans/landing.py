@@ -36,7 +36,9 @@ def validate_landed_pages(spark: SparkSession, root: str) -> DataFrame:
         "feed", "request", "page", "landed_at", "valid", "n_records", "rule", "total_pages",
         "records_total", "last_by_link"))
     last = implied.groupBy("feed", "request").agg(F.min("implied_last").alias("last_page"))
-    records = F.when(F.col("valid"), F.coalesce(F.col("n_records"), F.lit(0)))
+    # A valid board page is one record (the board itself), whatever it holds.
+    records = F.when(F.col("valid"), F.when(F.col("feed") == "board", F.lit(1))
+                     .otherwise(F.coalesce(F.col("n_records"), F.lit(0))))
     out = (parsed.join(last, ["feed", "request"], "left")
            .select("feed", "request", "page", "landed_at", F.col("copies").cast("bigint"),
                    F.col("valid").alias("valid_json"), records.cast("int").alias("records"),
