@@ -79,3 +79,31 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sync run: overall success, jobs and invoices handled, errors and elapsed time."""
     return reports.run_summary(read_table(spark, root, "run_steps"))
 
+
+
+def duplicate_job_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs-table rows whose job number is held by more than one row: job_id,
+    record_id, rows (how many rows hold the number) and first (whether this is the
+    row a keyed sync updates, the lowest record_id).
+
+    The per-number count is an aggregate that combines map-side, joined back to
+    the rows, so a number held by a large share of the table never meets in one
+    task; blank numbers are left out, as syncs never match them."""
+    t = read_table(spark, root, "target_jobs").select("job_id", "record_id").filter(~is_blank(F.col("job_id")))
+    held = (t.groupBy("job_id").agg(F.count(F.lit(1)).alias("rows"), F.min("record_id").alias("_first"))
+            .filter(F.col("rows") > 1))
+    return t.join(held, "job_id").select("job_id", "record_id", F.col("rows").cast("bigint"),
+                                         (F.col("record_id") == F.col("_first")).alias("first"))
+
+
+def sync_step_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per step of a sync run: seconds taken, rows per second and seconds per
+    record.  A step that crashed (no end time) is flagged and has no rates."""
+    s = read_table(spark, root, "run_steps").dropDuplicates(["run_id", "name"])
+    secs = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1_000_000.0)
+    return s.select(
+        "run_id", "name", "success", F.col("end_time").isNull().alias("crashed"), F.col("total").cast("bigint"),
+        secs.alias("seconds"),
+        F.when(secs > 0, F.col("total") / secs).alias("rows_per_second"),
+        F.when(F.col("total") > 0, secs / F.col("total")).alias("seconds_per_record"),
+    )
