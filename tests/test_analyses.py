@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from jobsync.plans.analysis import contact_clusters, map_with_quarantine
+from jobsync.plans.analysis import contact_clusters, invoice_likelihood_model, map_with_quarantine
 from jobsync.plans.jobs_sync import sync_incremental
 from jobsync.plans.selection import fill_invoice_quota
 from jobsync.plans.sql import oracle_queries
@@ -172,3 +172,19 @@ def test_incremental_rerun_from_new_mark_is_empty(spark, data_dir):
     mark = first.agg(F.max("modified_at")).first()[0]
     assert first.count() > 0 and mark is not None
     assert sync_incremental(spark, root, mark=mark).count() == 0
+
+
+def test_invoice_model_beats_baseline_and_hand_rules_on_heldout_jobs(spark, data_dir):
+    from jobsync.plans.details import invoice_candidates
+
+    root = f"{data_dir}/sf0.01"
+    held = invoice_likelihood_model(spark, root).filter("heldout").cache()
+    r = held.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("pos"),
+                 F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("acc")).first()
+    assert r["n"] > 50
+    assert r["acc"] >= max(r["pos"], 1 - r["pos"]) + 0.1
+    rules = invoice_candidates(spark, root).filter(F.col("reason") == "priority").select(
+        "job_number", F.lit(1).alias("flag"))
+    rule_acc = (held.join(rules, "job_number", "left")
+                .agg(F.avg((F.coalesce("flag", F.lit(0)) == F.col("label")).cast("double"))).first()[0])
+    assert r["acc"] > rule_acc
