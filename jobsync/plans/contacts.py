@@ -131,12 +131,17 @@ def recent_profile_values() -> list[Column]:
     return cols
 
 
-def refresh_incomplete(contacts: DataFrame, keys: DataFrame, values: DataFrame) -> DataFrame:
+def refresh_incomplete(contacts: DataFrame, keys: DataFrame, values: DataFrame,
+                       small_keys: bool = False) -> DataFrame:
     """Rows of the keys examined; incomplete rows with a detail take every supplied
-    column.  Adds ``outcome``: 'updated', 'skipped', 'not found' (others: null)."""
+    column.  Adds ``outcome``: 'updated', 'skipped', 'not found' (others: null).
+
+    ``small_keys`` marks a key set whose size is bounded by construction (a top-k),
+    which is then broadcast; otherwise adaptive execution picks the join."""
     supplied = [c for c in values.columns if c != "_k"]
     t = _with_key(contacts)
-    examined = t.join(F.broadcast(keys).withColumn("_ex", F.lit(True)), "_k", "left")
+    k = F.broadcast(keys) if small_keys else keys
+    examined = t.join(k.withColumn("_ex", F.lit(True)), "_k", "left")
     j = examined.join(values.select("_k", *[F.col(c).alias(f"_n_{c}") for c in supplied],
                                     F.lit(True).alias("_found")), "_k", "left")
     incomplete = F.lit(False)
@@ -157,7 +162,8 @@ def backfill_recent_contacts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     contacts = read_table(spark, root, "target_contacts")
     keys = recent_keys(contacts, as_of)
     vals = details_by_number(spark, root, recent_profile_values())
-    out = stage(refresh_incomplete(contacts, keys, vals), "backfill_recent_contacts")
+    # At most twice RECENT_LIMIT keys: the recent rows, else the highest numbers.
+    out = stage(refresh_incomplete(contacts, keys, vals, small_keys=True), "backfill_recent_contacts")
     write_version(out.drop("outcome"), "contacts")
     _report(out.filter(F.col("outcome").isNotNull()), "backfill_recent_contacts", "outcome")
     return out.filter(F.col("outcome").isNotNull()).select("job", "record_id", "outcome")
