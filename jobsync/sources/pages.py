@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsync.functions.jsonval import is_json_null_or_absent, vfield
-from jobsync.sinks import stage
 
 # Per feed: the member holding the records, and how the request's last page is
 # announced.  ``total_pages``: ``paging.total_pages`` (missing means 1);
@@ -74,21 +73,42 @@ def _rule(feed: Column) -> Column:
     return out
 
 
-def latest_landings(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
-    """One row per (feed, request, page): the body of its latest landing."""
+def _parsed_landings(pages: DataFrame, feeds: list[str] | None) -> DataFrame:
     p = pages if feeds is None else pages.filter(F.col("feed").isin(feeds))
-    return p.groupBy(*KEY).agg(
-        F.max_by("body", "landed_at").alias("body"),
-        F.max("landed_at").alias("landed_at"),
-    )
+    return p.select(*KEY, "landed_at", F.try_parse_json("body").alias("v"))
+
+
+def latest_landings(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+    """One row per (feed, request, page): the parsed body ``v`` of its latest landing
+    (null when that body is not valid JSON).
+
+    Bodies are parsed where they are read and shuffled once, hash-partitioned by
+    (feed, request), so a request's pages and the joins on (feed, request) that
+    follow stay on one partitioning."""
+    return (_parsed_landings(pages, feeds).repartition("feed", "request")
+            .groupBy(*KEY).agg(F.max_by("v", "landed_at").alias("v"), F.max("landed_at").alias("landed_at")))
+
+
+PAGE_FACTS = ["valid", "n_records", "rule", "total_pages", "records_total", "last_by_link"]
+
+
+def latest_page_facts(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+    """Per (feed, request, page): the paging facts of its latest landing.  The facts
+    are taken from each body before the shuffle, so only these few small columns
+    move, not the bodies."""
+    facts = parse_pages(_parsed_landings(pages, feeds)).select(*KEY, "landed_at", F.struct(*PAGE_FACTS).alias("f"))
+    return (facts.repartition("feed", "request").groupBy(*KEY)
+            .agg(F.max_by("f", "landed_at").alias("f")).select(*KEY, "f.*"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``v`` (the parsed body, null when invalid), ``records`` and the paging facts."""
-    v = F.try_parse_json(F.col("body"))
+    """Adds ``v`` (the parsed body, null when invalid; kept when already parsed),
+    ``records`` and the paging facts."""
     feed = F.col("feed")
+    if "v" not in pages.columns:
+        pages = pages.withColumn("v", F.try_parse_json(F.col("body")))
     return (
-        pages.withColumn("v", v)
+        pages
         .withColumn("records", _records(F.col("v"), feed))
         .withColumn("valid", F.col("v").isNotNull())
         .withColumn("n_records", F.size(F.col("records")))
@@ -158,11 +178,10 @@ def request_cutoffs(parsed: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
     """Parsed pages a paging reader would read: one row per read page.
 
-    The latest landings are parsed once and written out; the stop rules then read
-    only the small paging columns of that copy, and the records are taken from it,
-    so no body is parsed or shuffled twice."""
-    parsed = stage(parse_pages(latest_landings(pages, feeds)), "parsed_pages")
-    cut = request_cutoffs(parsed)
+    The stop rules work on the pages' small paging facts; the only shuffle that
+    carries bodies is the one that picks each page's latest landing."""
+    parsed = parse_pages(latest_landings(pages, feeds))
+    cut = request_cutoffs(latest_page_facts(pages, feeds))
     return parsed.join(cut, ["feed", "request"]).filter(F.col("page") <= F.col("cutoff")).drop("cutoff")
 
 
