@@ -82,10 +82,10 @@ def latest_landings(pages: DataFrame, feeds: list[str] | None = None) -> DataFra
     """One row per (feed, request, page): the parsed body ``v`` of its latest landing
     (null when that body is not valid JSON).
 
-    Bodies are parsed where they are read and shuffled once, hash-partitioned by
-    (feed, request), so a request's pages and the joins on (feed, request) that
-    follow stay on one partitioning."""
-    return (_parsed_landings(pages, feeds).repartition("feed", "request")
+    Bodies are parsed where they are read.  The aggregate hashes on the page as
+    well as the request, so a request with very many pages is spread over many
+    tasks."""
+    return (_parsed_landings(pages, feeds)
             .groupBy(*KEY).agg(F.max_by("v", "landed_at").alias("v"), F.max("landed_at").alias("landed_at")))
 
 
@@ -97,7 +97,7 @@ def latest_page_facts(pages: DataFrame, feeds: list[str] | None = None) -> DataF
     are taken from each body before the shuffle, so only these few small columns
     move, not the bodies."""
     facts = parse_pages(_parsed_landings(pages, feeds)).select(*KEY, "landed_at", F.struct(*PAGE_FACTS).alias("f"))
-    return (facts.repartition("feed", "request").groupBy(*KEY)
+    return (facts.groupBy(*KEY)
             .agg(F.max_by("f", "landed_at").alias("f")).select(*KEY, "f.*"))
 
 
@@ -178,8 +178,10 @@ def request_cutoffs(parsed: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
     """Parsed pages a paging reader would read: one row per read page.
 
-    The stop rules work on the pages' small paging facts; the only shuffle that
-    carries bodies is the one that picks each page's latest landing."""
+    The stop rules work on the pages' small paging facts, which are taken before
+    any shuffle.  The per-request cut-offs (one row per request) are joined back;
+    adaptive execution broadcasts them when small and splits a hot request's
+    partition otherwise."""
     parsed = parse_pages(latest_landings(pages, feeds))
     cut = request_cutoffs(latest_page_facts(pages, feeds))
     return parsed.join(cut, ["feed", "request"]).filter(F.col("page") <= F.col("cutoff")).drop("cutoff")
