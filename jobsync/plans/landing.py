@@ -223,7 +223,7 @@ def invoice_drift(spark: SparkSession, root: str) -> DataFrame:
     from jobsync.plans.common import newest_per_job
 
     r = pg.scan_records(_pages(spark, root), ["invoices"])
-    r = r.join(pg.request_landing(r), ["feed", "request"]).withColumn(
+    r = r.withColumn(
         "number", vpick("rec", "invoice_number", "number", "public_id"))
     feed = newest_per_job(r, "number").select(
         "number", vtext("rec", "status").alias("f_status"),

@@ -52,7 +52,7 @@ def overlay_detail(spark: SparkSession, root: str) -> DataFrame:
     """Active-list summaries overlaid with their job's latest detail: every field the
     detail declares wins, even when null; the site address moves as one unit."""
     pages = read_table(spark, root, "landed_pages")
-    recs = pg.latest_request(pg.scan_records(pages, ["active_jobs"]), "active_jobs")
+    recs = pg.scan_records(pages, ["active_jobs"], latest_request_of="active_jobs")
     latest = det.latest_per_job(read_table(spark, root, "job_details")).select(
         F.col("job.id").alias("job_id"), F.col("job").alias("d"))
     s = recs.select("page", "position", "rec", vtext("rec", "id").alias("job_id"))
@@ -73,7 +73,7 @@ def overlay_detail(spark: SparkSession, root: str) -> DataFrame:
 def latest_active_jobs(pages: DataFrame) -> DataFrame:
     """Summaries of the latest landed active-list request, first occurrence per job
     number, with their arrival order (page, position)."""
-    recs = (pg.latest_request(pg.scan_records(pages, ["active_jobs"]), "active_jobs")
+    recs = (pg.scan_records(pages, ["active_jobs"], latest_request_of="active_jobs")
             .withColumn("job_number", job_number(vtext("rec", "internal_id"), vtext("rec", "internal_job_id")))
             .filter(F.col("job_number").isNotNull()))
     return (recs.groupBy("job_number").agg(F.min_by(F.struct("page", "position", "rec"),

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsync.functions.jsonval import is_json_null_or_absent, vfield
+from jobsync.sinks import stage
 
 # Per feed: the member holding the records, and how the request's last page is
 # announced.  ``total_pages``: ``paging.total_pages`` (missing means 1);
@@ -98,7 +99,8 @@ def latest_page_facts(pages: DataFrame, feeds: list[str] | None = None) -> DataF
     move, not the bodies."""
     facts = parse_pages(_parsed_landings(pages, feeds)).select(*KEY, "landed_at", F.struct(*PAGE_FACTS).alias("f"))
     return (facts.groupBy(*KEY)
-            .agg(F.max_by("f", "landed_at").alias("f")).select(*KEY, "f.*"))
+            .agg(F.max_by("f", "landed_at").alias("f"), F.max("landed_at").alias("landed_at"))
+            .select(*KEY, "landed_at", "f.*"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -175,24 +177,41 @@ def request_cutoffs(parsed: DataFrame) -> DataFrame:
     return st.select("feed", "request", F.least("rule_cut", "gap_cut").alias("cutoff"))
 
 
-def read_pages(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
-    """Parsed pages a paging reader would read: one row per read page.
+def request_reads(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+    """Per (feed, request) with at least one page read: ``cutoff`` (the last page a
+    paging reader reaches) and ``request_landed_at`` (the latest landing among the
+    pages it reads).  Built from the pages' small paging facts, written once so the
+    cut-offs and landing times are taken from one pass over the bodies."""
+    facts = stage(latest_page_facts(pages, feeds), "page_facts")
+    cut = request_cutoffs(facts)
+    return (facts.join(cut, ["feed", "request"]).filter(F.col("page") <= F.col("cutoff"))
+            .groupBy("feed", "request")
+            .agg(F.max("cutoff").alias("cutoff"), F.max("landed_at").alias("request_landed_at")))
+
+
+def read_pages(pages: DataFrame, feeds: list[str] | None = None, latest_request_of: str | None = None) -> DataFrame:
+    """Parsed pages a paging reader would read: one row per read page, with its
+    request's landing time.  ``latest_request_of`` keeps only the most recently
+    landed request of that feed (chosen on the small per-request rows).
 
     The stop rules work on the pages' small paging facts, which are taken before
-    any shuffle.  The per-request cut-offs (one row per request) are joined back;
-    adaptive execution broadcasts them when small and splits a hot request's
-    partition otherwise."""
+    any shuffle.  The per-request rows are joined back; adaptive execution
+    broadcasts them when small and splits a hot request's partition otherwise."""
+    reads = request_reads(pages, feeds)
+    if latest_request_of is not None:
+        r = reads.filter(F.col("feed") == latest_request_of)
+        latest = r.agg(F.max_by("request", F.struct("request_landed_at", "request")).alias("request"))
+        reads = r.join(F.broadcast(latest), "request")
     parsed = parse_pages(latest_landings(pages, feeds))
-    cut = request_cutoffs(latest_page_facts(pages, feeds))
-    return parsed.join(cut, ["feed", "request"]).filter(F.col("page") <= F.col("cutoff")).drop("cutoff")
+    return parsed.join(reads, ["feed", "request"]).filter(F.col("page") <= F.col("cutoff")).drop("cutoff")
 
 
-def scan_records(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+def scan_records(pages: DataFrame, feeds: list[str] | None = None, latest_request_of: str | None = None) -> DataFrame:
     """One row per record read: feed, request, page, position (0-based), landed_at
-    (the page's), rec (VARIANT)."""
-    read = read_pages(pages, feeds)
+    (the page's), request_landed_at (its request's), rec (VARIANT)."""
+    read = read_pages(pages, feeds, latest_request_of)
     return read.select(
-        "feed", "request", "page", "landed_at",
+        "feed", "request", "page", "landed_at", "request_landed_at",
         F.posexplode("records").alias("position", "rec"),
     ).withColumn("position", F.col("position").cast("int"))
 
@@ -202,21 +221,9 @@ def with_record_json(records: DataFrame) -> DataFrame:
     return records.select("feed", "request", "page", "position", F.to_json("rec").alias("record"))
 
 
-def request_landing(records_or_pages: DataFrame) -> DataFrame:
-    """Per (feed, request): when it landed (its latest page landing)."""
-    return records_or_pages.groupBy("feed", "request").agg(F.max("landed_at").alias("request_landed_at"))
-
-
-def latest_request(records: DataFrame, feed: str) -> DataFrame:
-    """Records of the feed's most recently landed request only.
-
-    The choice is a one-row aggregate joined back, so it is broadcast by size and
-    never collected to the driver.
-    """
-    r = records.filter(F.col("feed") == feed)
-    latest = (request_landing(r)
-              .agg(F.max_by("request", F.struct("request_landed_at", "request")).alias("request")))
-    return r.join(F.broadcast(latest), "request")
+def request_landing(records: DataFrame) -> DataFrame:
+    """Per (feed, request) of scanned records: when it landed (its latest read page)."""
+    return records.select("feed", "request", "request_landed_at").distinct()
 
 
 def distinct_landings(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
