@@ -4,6 +4,7 @@ combined sync the board step wins over the active list on shared job numbers."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -58,3 +59,42 @@ def test_combined_sync_board_wins_on_shared_numbers(spark, data_dir):
     got = final.join(firsts, ["job_id", "record_id"]).join(shared, "job_id").select("job_id", "job_status")
     want = board.join(shared, "job_id").select("job_id", "job_status")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_all_jobs_sync_writes_only_jobs_found_in_documents(spark, data_dir):
+    from jobsync.plans.jobs_sync import sync_all_jobs
+    from jobsync.plans.landing import export_job_ids
+
+    root = f"{data_dir}/sf0.01"
+    ids = {r[0] for r in export_job_ids(spark, root).collect()}
+    details = read_table(spark, root, "job_details").filter("result = 'success' AND job IS NOT NULL").select(
+        F.col("job.id").alias("id"), F.col("job.internal_id").alias("iid"), F.col("job.internal_job_id").alias("ijid"))
+    allowed = set()
+    for r in details.collect():
+        if r["id"] in ids or r["iid"] in ids or (r["ijid"] and f"NW-{r['ijid']}" in ids):
+            allowed |= {r["iid"], f"NW-{r['ijid']}" if r["ijid"] else None}
+    written = {r["job_id"] for r in sync_all_jobs(spark, root).collect()}
+    assert written and written <= allowed
+
+
+def test_invoice_sync_writes_only_board_invoices(spark, data_dir):
+    from jobsync.plans.invoices import sync_invoices
+    from jobsync.plans.landing import harvest_invoice_refs, scan_pages, works_order_invoices
+
+    root = f"{data_dir}/sf0.01"
+    refs = harvest_invoice_refs(spark, root)
+    orders = {r[0] for r in refs.filter(F.col("kind") == "works_order").select("id").collect()}
+    customer = {r[0] for r in refs.filter(F.col("kind") == "customer_invoice").select("id").collect()}
+    from_orders = {r["invoice_number"] for r in works_order_invoices(spark, root).collect() if r["order_id"] in orders}
+    from_customer = set()
+    for r in scan_pages(spark, root).filter(F.col("feed") == "invoices").collect():
+        rec = json.loads(r["record"])
+        if rec.get("id") is not None and str(rec["id"]) in customer:
+            from_customer |= {str(rec[f]) for f in ("invoice_number", "number", "id") if rec.get(f) not in (None, "", 0)}
+    assert orders and from_orders
+    got = sync_invoices(spark, root).collect()
+    assert got
+    for r in got:
+        assert r["source"] in ("works_order_embedded", "works_order_generated", "customer_invoice")
+        assert r["invoice_number"] in (from_orders if r["source"].startswith("works_order") else from_customer)
+    assert len({r["invoice_number"] for r in got}) == len(got)
