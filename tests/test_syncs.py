@@ -98,3 +98,19 @@ def test_invoice_sync_writes_only_board_invoices(spark, data_dir):
         assert r["source"] in ("works_order_embedded", "works_order_generated", "customer_invoice")
         assert r["invoice_number"] in (from_orders if r["source"].startswith("works_order") else from_customer)
     assert len({r["invoice_number"] for r in got}) == len(got)
+
+
+def test_closed_sync_writes_closed_search_jobs_and_closed_board_jobs(spark, data_dir):
+    from jobsync.plans.jobs_sync import sync_closed_jobs
+    from jobsync.plans.landing import closed_job_feed
+
+    root = f"{data_dir}/sf0.01"
+    searched = {r["job_number"] for r in closed_job_feed(spark, root).collect()}
+    board = board_job_source(read_table(spark, root, "landed_pages"), read_table(spark, root, "job_details"))
+    closed_board = {r["job_id"] for r in board.collect()
+                    if any(k in (r["job_status"] or "").lower() for k in ("completed", "invoiced", "paid"))}
+    got = sync_closed_jobs(spark, root).collect()
+    assert got
+    for r in got:
+        assert r["job_id"] in (searched if r["source"] == "search" else closed_board)
+    assert {r["job_id"] for r in got} == searched | closed_board
