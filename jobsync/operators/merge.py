@@ -87,8 +87,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns: list[str],
     new = keyed.filter(F.col("_first").isNull())
     # Inserted rows get fresh record ids after the table's largest, in key order,
     # so a later merge over the result finds them as first rows.
-    top = target.agg(F.coalesce(F.max(RID), F.lit(0)).cast("bigint")).scalar()
-    new = global_index(new, [F.col(key)], "_idx").withColumn("_rid", top + F.col("_idx"))
+    new = with_record_ids(new, target, [F.col(key)], "_rid")
     ins_cols = []
     types = dict((f.name, f.dataType) for f in target.schema.fields)
     for c in target.columns:
@@ -105,6 +104,12 @@ def upsert(target: DataFrame, source: DataFrame, key: str, columns: list[str],
     return updated.unionByName(inserted)
 
 
+def with_record_ids(rows: DataFrame, target: DataFrame, order: list[Column], name: str = RID) -> DataFrame:
+    """``rows`` with record ids that follow the target's largest, in the given order."""
+    top = target.agg(F.coalesce(F.max(RID), F.lit(0)).cast("bigint")).scalar()
+    return global_index(rows, order, "_idx").withColumn(name, top + F.col("_idx")).drop("_idx")
+
+
 def prev_type(target: DataFrame, cols: list[str]) -> str:
     types = dict((f.name, f.dataType.simpleString()) for f in target.schema.fields)
     return "struct<" + ",".join(f"{c}:{types[c]}" for c in cols) + ">"

@@ -11,8 +11,9 @@ Both sort once with range partitioning, which splits even a single hot key
 across many partitions on its secondary sort columns.  Work inside a partition
 is an ordinary window whose groups are bounded by the partition size; the
 carry-over between partitions is a tiny per-partition boundary table (one row
-per partition), broadcast back.  Both branches derive from the same sort
-exchange, which Spark computes once and reuses.
+per partition), broadcast back.  The sorted rows are written once with
+their partition number and read from there by both branches: sorted twice, the rows
+could be cut into partitions at different places.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsync.sinks import stage
+
 
 def _sorted_with_pid(df: DataFrame, order: list[Column]) -> DataFrame:
-    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    cut = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    return stage(cut, "sorted")
 
 
 def global_index(df: DataFrame, order: list[Column], name: str = "idx") -> DataFrame:

@@ -10,7 +10,7 @@ from jobsync.functions.dates import DEFAULT_AS_OF, as_of_day, parse_instant, utc
 from jobsync.functions.jsonval import MONEY, vpick, vtext
 from jobsync.functions.keys import detail_job_number, job_number, with_prefix
 from jobsync.functions.text import contains_any, first_nonblank, is_blank, is_truthy, pick
-from jobsync.operators.merge import upsert
+from jobsync.operators.merge import upsert, with_record_ids
 from jobsync.plans.common import now_utc, record_run_step
 from jobsync.sinks import export_json, stage, write_version
 from jobsync.sources import details as det
@@ -94,7 +94,7 @@ def sync_status_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     target = read_table(spark, root, "target_invoices")
     merged = stage(upsert(target, source, "invoice_number", ["job_number", "invoice_status", "total"]),
                    "sync_status_invoices")
-    write_version(merged.drop("prev"), "invoices")
+    write_version(merged.drop("action", "prev"), "invoices")
     record_run_step(merged, "invoices", started)
     return merged.filter(F.col("action") != "kept").dropDuplicates(["invoice_number"]).select(
         "invoice_number", "job_number", "invoice_status", "total", "action")
@@ -155,6 +155,7 @@ def _write_placeholders(target: DataFrame, out: DataFrame, as_of) -> None:
         _money(0.0).alias("amount_paid"), _money(PLACEHOLDER_AMOUNT).alias("total"),
         day.alias("invoice_date"), F.date_add(day, PLACEHOLDER_DUE_DAYS).alias("due_date"),
         day.alias("creation_date"), F.lit(False).alias("done"))
+    ph = with_record_ids(ph, target, [F.col("invoice_number")])
     write_version(updated.unionByName(ph, allowMissingColumns=True), "invoices")
 
 
@@ -226,7 +227,7 @@ def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     target = read_table(spark, root, "target_invoices")
     merged = stage(upsert(target, source.drop("source"), "invoice_number", ["invoice_status", "total"]),
                    "sync_invoices")
-    write_version(merged.drop("prev"), "invoices")
+    write_version(merged.drop("action", "prev"), "invoices")
     record_run_step(merged, "invoices", started)
     return (merged.filter(F.col("action") != "kept").dropDuplicates(["invoice_number"])
             .join(source.select("invoice_number", "source"), "invoice_number", "left")

@@ -138,7 +138,9 @@ def works_order_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Landed works orders turned into invoices: embedded ones as they are, otherwise
     one ready-to-invoice row per order."""
     r = pg.scan_records(_pages(spark, root), ["works_orders"]).withColumn("order_id", vtext("rec", "id"))
-    first = (r.groupBy("order_id").agg(F.min_by(F.col("rec"), F.struct("request", "page", "position")).alias("rec")))
+    # Orders without an id are told apart by where they landed.
+    own = F.coalesce("order_id", F.concat_ws("/", F.lit(""), "request", "page", "position"))
+    first = (r.groupBy(own.alias("_own"), "order_id").agg(F.min_by(F.col("rec"), F.struct("request", "page", "position")).alias("rec")))
     invs = F.try_variant_get(F.col("rec"), "$.invoices", "array<variant>")
     one = vfield("rec", "invoice")
     has_list = F.coalesce(F.size(invs) > 0, F.lit(False))
@@ -211,9 +213,11 @@ def append_minimal_jobs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
         as_of_day(as_of).alias("created_date"), F.lit(False).alias("has_active_works_order"))
     rows = stage(rows, "append_minimal_jobs")
     target = read_table(spark, root, "target_jobs")
+    from jobsync.operators.merge import with_record_ids
     from jobsync.sinks import write_version
 
-    write_version(target.unionByName(rows, allowMissingColumns=True), "jobs")
+    numbered = with_record_ids(rows, target, [F.col("job_id"), F.col("description")])
+    write_version(target.unionByName(numbered, allowMissingColumns=True), "jobs")
     return rows
 
 

@@ -37,7 +37,7 @@ def changed_since(spark: SparkSession, root: str, mark: _dt.datetime | None = No
     m = as_of_literal(mark) if mark is not None else saved_mark(spark, root)
     s = summaries(pages, ["modified_jobs", "created_jobs"]).filter(F.col("job_number").isNotNull())
     modified = F.date_trunc("second", parse_instant(vtext("rec", "date_last_modified")))
-    left = s.filter((F.col("feed") == "modified_jobs") & (modified >= m)).select(
+    left = s.filter((F.col("feed") == "modified_jobs") & (modified >= F.date_trunc("second", m))).select(
         F.lit("modified").alias("source"), "request", "page", "position", "job_number")
     created_day = utc_day(parse_instant(vtext("rec", "created_at")))
     right = s.filter((F.col("feed") == "created_jobs") & (created_day >= utc_day(m)))
