@@ -122,6 +122,8 @@ class Judge:
         self.log_other = math.log1p(-self.chance(0.0))
 
     def chance(self, z: float) -> float:
+        if self.bias == -math.inf:
+            return 0.0
         return min(1 / (1 + math.exp(-max(z + self.bias, -700))), 1 - 1e-12)
 
     def __call__(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
@@ -135,7 +137,7 @@ class Judge:
                     found.append((start, end, p))
             else:
                 log_none += self.log_other
-        return -math.expm1(log_none), found
+        return max(0.0, -math.expm1(log_none)), found
 
 
 def train(documents: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[dict[str, float], float]:
