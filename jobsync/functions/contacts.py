@@ -59,6 +59,7 @@ def contact_phone(contact: Column | str, policy: str = "first", mobiles: bool =
 
     ``first``: the first item even if blank.  ``first_nonblank``: the first
     non-blank item.  ``all``: every non-blank item joined by ', ' in order.
+    ``nonempty``: the same, but white space counts as a value.
     '' when there is none.
     """
     c = col_(contact)
@@ -69,6 +70,8 @@ def contact_phone(contact: Column | str, policy: str = "first", mobiles: bool =
         v = F.get(_items(c, types, True), 0)
     elif policy == "all":
         v = F.array_join(_items(c, types, True), ", ")
+    elif policy == "nonempty":
+        v = F.array_join(F.filter(_items(c, types, False), is_truthy), ", ")
     else:
         raise ValueError(f"unknown phone policy {policy!r}")
     return F.coalesce(v, F.lit(""))

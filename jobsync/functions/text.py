@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Whitespace as JavaScript's trim() sees it: spaces, tabs, line breaks and the
 # common Unicode spaces.
-_BLANK_RE = r"^[\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]*$"
+_SPACE = r"[\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
+_BLANK_RE = f"^{_SPACE}*$"
 
 
 def col_(c: Column | str) -> Column:
@@ -26,6 +27,11 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | c.rlike(_BLANK_RE)
 
 
+def stripped(c: Column | str) -> Column:
+    """The text without its outer white space."""
+    return F.regexp_replace(col_(c), f"^{_SPACE}+|{_SPACE}+$", "")
+
+
 def is_truthy(c: Column | str) -> Column:
     """A text value that is neither null nor the empty string."""
     c = col_(c)

@@ -161,7 +161,7 @@ def _write_placeholders(target: DataFrame, out: DataFrame, as_of) -> None:
 
 def export_quote_followups(spark: SparkSession, root: str, days_ago: int = 7, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Quoted jobs whose quote went out ``days_ago`` days before as_of (0: any day),
-    with contact details, quote total and services; also written as a JSON file."""
+    with contact details, quote total and services; also written as JSON."""
     latest = det.latest_per_job(read_table(spark, root, "job_details"))
     jobs = latest.filter(_status() == "Quote Sent").select(F.col("job.id").alias("job_id"), "job")
     cards = read_table(spark, root, "job_cards").filter(F.col("quote.id").isNotNull()).distinct()
@@ -180,7 +180,7 @@ def export_quote_followups(spark: SparkSession, root: str, days_ago: int = 7, as
         F.lit("Pending").alias("status"), F.col("total").cast(MONEY).alias("total"),
         F.transform("line_items", lambda x: x["name"]).alias("services"))
     out = stage(out, "quote_followups")
-    export_json(out.coalesce(1), "quote_followups")
+    export_json(out, "quote_followups")
     return out
 
 

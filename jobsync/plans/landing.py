@@ -51,10 +51,10 @@ def validate_landed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def export_job_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every job ID listed under a ``job_ids`` array anywhere in landed documents,
-    distinct, also written as a JSON file."""
+    distinct, also written as JSON."""
     ids = walk.harvest(_pages(spark, root), "job_ids").distinct()
     ids = stage(ids, "export_job_ids")
-    export_json(ids.coalesce(1), "job_ids")
+    export_json(ids, "job_ids")
     return ids
 
 

@@ -168,11 +168,17 @@ def _harvest(kind: str, carry: list[str]):
 
 def harvest(pages: DataFrame, kind: str, feeds: list[str] | None = None,
             carry: tuple[str, ...] = ()) -> DataFrame:
-    """Matches of one walk over every distinct valid landing of the feeds.
+    """Matches of one walk over every valid landing of the feeds.
 
-    ``carry`` names page columns copied to every match (e.g. feed, request, page).
+    ``carry`` names page columns copied to every match (e.g. feed, request, page); then
+    each distinct landing is walked once.  Without it, bodies are walked where they are
+    read, and a page that landed twice repeats its matches.
     """
-    landings = distinct_landings(pages, feeds).select(*carry, "body")
+    if carry:
+        landings = distinct_landings(pages, feeds)
+    else:
+        landings = pages if feeds is None else pages.filter(F.col("feed").isin(feeds))
+    landings = landings.select(*carry, "body")
     schema_carry = ", ".join(f"{c} {dict(landings.dtypes)[c]}" for c in carry)
     schema = (schema_carry + ", " if carry else "") + _VISITORS[kind][1]
     return landings.mapInPandas(_harvest(kind, list(carry)), schema)

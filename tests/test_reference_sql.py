@@ -14,7 +14,8 @@ import pytest
 from jobsync.plans.sql import oracle_queries
 from jobsync.sources.tables import SYNC_TABLES
 
-MODULES = ["audits", "changes", "details", "landing", "selection", "invoices", "jobs_sync", "contacts", "analysis",
+MODULES = ["audits", "changes", "details", "landing", "selection", "invoices", "jobs_sync", "contacts", "analysis", "reconcile",
+           "customers", "job_invoices",
            "jobsync.streaming.jobs"]
 
 
