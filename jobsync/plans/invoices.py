@@ -12,6 +12,7 @@ from jobsync.functions.keys import detail_job_number, job_number, with_prefix
 from jobsync.functions.text import contains_any, first_nonblank, is_blank, is_truthy, pick
 from jobsync.operators.merge import upsert, with_record_ids
 from jobsync.plans.common import now_utc, record_run_step
+from jobsync.plans.job_invoices import LANDED_FIELDS, by_invoice_number, job_invoice_rows, landed_fields
 from jobsync.sinks import export_json, stage, write_version
 from jobsync.sources import details as det
 from jobsync.sources import pages as pg
@@ -187,8 +188,9 @@ def export_quote_followups(spark: SparkSession, root: str, days_ago: int = 7, as
 def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Invoices waiting on the board (works orders and customer invoices in
     to-invoice sections) upserted into the invoices table; when the board holds
-    none, the invoices of the prioritised jobs instead."""
-    from jobsync.plans.landing import invoice_fields, works_order_invoices
+    none, the invoices of the prioritised jobs instead.  Rows carry the job number,
+    customer, address, dates and line items that their source gives."""
+    from jobsync.plans.landing import invoice_fields, works_order_rows
     from jobsync.plans.selection import prioritize_jobs
     from jobsync.sources.walk import harvest
 
@@ -196,14 +198,14 @@ def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     pages = read_table(spark, root, "landed_pages")
     # Written once: the board references feed two joins and the size gate.
     refs = stage(harvest(pages, "invoice_refs", ["board"]).distinct(), "board_invoice_refs")
-    wo = works_order_invoices(spark, root).join(
+    wo = works_order_rows(pages).join(
         refs.filter(F.col("kind") == "works_order").select(F.col("id").alias("order_id")), "order_id", "left_semi")
     inv_recs = pg.scan_records(pages, ["invoices"])
-    cust = (inv_recs.select(vtext("rec", "id").alias("id"), *invoice_fields(as_of=as_of))
+    cust = (inv_recs.select(vtext("rec", "id").alias("id"), *invoice_fields(as_of=as_of)[:4], *landed_fields())
             .join(refs.filter(F.col("kind") == "customer_invoice").select("id"), "id", "left_semi")
-            .select(F.lit("customer_invoice").alias("source"), "invoice_number", "invoice_status", "total"))
+            .select(F.lit("customer_invoice").alias("source"), "invoice_number", "invoice_status", "total", *LANDED_FIELDS))
     board = stage(wo.select(F.concat(F.lit("works_order_"), F.col("source")).alias("source"),
-                            "invoice_number", "invoice_status", "total").unionByName(cust), "board_invoices")
+                            "invoice_number", "invoice_status", "total", *LANDED_FIELDS).unionByName(cust), "board_invoices")
     # The fallback scores and searches every job, so it is only built when the
     # board holds no invoice (a one-row check of the written board rows).
     if board.isEmpty():
@@ -218,14 +220,16 @@ def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
         chosen = (found.join(nested, "invoice_number", "left")
                   .select(F.concat(F.lit("job_"), F.col("source")).alias("source"), "invoice_number",
                           F.coalesce("invoice_status", F.lit("Unknown")).alias("invoice_status"),
-                          F.coalesce("total", _money(PLACEHOLDER_AMOUNT)).alias("total")))
+                          F.coalesce("total", _money(PLACEHOLDER_AMOUNT)).alias("total"))
+                  .join(by_invoice_number(job_invoice_rows(read_table(spark, root, "job_details"), as_of))
+                        .select("invoice_number", *LANDED_FIELDS), "invoice_number", "left"))
     else:
         chosen = board
     source = (chosen.filter(F.col("invoice_number").isNotNull())
-              .groupBy("invoice_number").agg(F.min(F.struct("source", "invoice_status", "total")).alias("s"))
+              .groupBy("invoice_number").agg(F.min(F.struct("source", "invoice_status", "total", *LANDED_FIELDS)).alias("s"))
               .select("invoice_number", "s.*"))
     target = read_table(spark, root, "target_invoices")
-    merged = stage(upsert(target, source.drop("source"), "invoice_number", ["invoice_status", "total"]),
+    merged = stage(upsert(target, source.drop("source"), "invoice_number", ["invoice_status", "total", *LANDED_FIELDS]),
                    "sync_invoices")
     write_version(merged.drop("action", "prev"), "invoices")
     record_run_step(merged, "invoices", started)

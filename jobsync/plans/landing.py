@@ -10,6 +10,7 @@ from jobsync.functions.dates import DEFAULT_AS_OF, as_of_day, text_utc_day
 from jobsync.functions.jsonval import MONEY, first_positive, vfield, vnumber, vnumeric, vpick, vtext
 from jobsync.functions.text import is_truthy, pick
 from jobsync.operators.ordering import global_index
+from jobsync.plans.job_invoices import LANDED_FIELDS, landed_fields
 from jobsync.sinks import append, export_json, stage
 from jobsync.sources import board as brd
 from jobsync.sources import pages as pg
@@ -137,7 +138,12 @@ def invoice_records(spark: SparkSession, root: str) -> DataFrame:
 def works_order_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Landed works orders turned into invoices: embedded ones as they are, otherwise
     one ready-to-invoice row per order."""
-    r = pg.scan_records(_pages(spark, root), ["works_orders"]).withColumn("order_id", vtext("rec", "id"))
+    return works_order_rows(_pages(spark, root)).drop(*LANDED_FIELDS)
+
+
+def works_order_rows(pages: DataFrame) -> DataFrame:
+    """The invoices of works orders with what each order says about its job."""
+    r = pg.scan_records(pages, ["works_orders"]).withColumn("order_id", vtext("rec", "id"))
     # Orders without an id are told apart by where they landed.
     own = F.coalesce("order_id", F.concat_ws("/", F.lit(""), "request", "page", "position"))
     first = (r.groupBy(own.alias("_own"), "order_id").agg(F.min_by(F.col("rec"), F.struct("request", "page", "position")).alias("rec")))
@@ -146,17 +152,17 @@ def works_order_invoices(spark: SparkSession, root: str) -> DataFrame:
     has_list = F.coalesce(F.size(invs) > 0, F.lit(False))
     has_one = one.isNotNull() & ~F.is_variant_null(one)
     embedded = F.when(has_list, invs).when(has_one, F.array(one))
-    e = (first.filter(embedded.isNotNull()).select("order_id", F.explode(embedded).alias("inv"))
+    e = (first.filter(embedded.isNotNull()).select("order_id", "rec", F.explode(embedded).alias("inv"))
          .select("order_id", F.lit("embedded").alias("source"),
                  vpick("inv", "invoice_number", "number", "public_id", "id").alias("invoice_number"),
                  F.coalesce(pick(vtext("inv", "status")), F.lit("Unknown")).alias("invoice_status"),
-                 F.lit(None).cast(MONEY).alias("total")))
+                 F.lit(None).cast(MONEY).alias("total"), *landed_fields()))
     g = (first.filter(embedded.isNull())
          .select("order_id", F.lit("generated").alias("source"),
                  vpick("rec", "order_number", "id").alias("invoice_number"),
                  F.lit("Ready to invoice").alias("invoice_status"),
                  F.coalesce(F.when(vnumber("rec", "total") > 0, vnumber("rec", "total")),
-                            F.lit(0.01).cast(MONEY)).alias("total")))
+                            F.lit(0.01).cast(MONEY)).alias("total"), *landed_fields()))
     return e.unionByName(g)
 
 

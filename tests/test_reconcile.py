@@ -3,9 +3,11 @@ nothing, merged tables stay merged, and slices join up to the whole list."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from jobsync.plans import job_invoices, reconcile
+from jobsync.plans import invoices, job_invoices, jobs_sync, reconcile
 from jobsync.sinks import warehouse
 from jobsync.sources.tables import read_table
 
@@ -64,3 +66,21 @@ def test_items_note(spark):
                                  "items array<struct<description string, quantity double, unit_price double>>")
     notes = [r[0] for r in rows.select(job_invoices.items_note(rows["items"])).collect()]
     assert notes == ["Tap: 2 × $10.5\nItem: 1 × $0\nItem: 0.5 × $100", "", ""]
+
+
+def test_synced_invoices_name_their_job_and_date(spark, root):
+    rows = invoices.sync_invoices(spark, root)
+    created = [r.invoice_number for r in rows.filter("action = 'created'").collect()]
+    table = newest_version(spark, "invoices")
+    written = table.filter(table.invoice_number.isin(created)).collect()
+    assert len(written) == len(created) > 0
+    assert sum(bool(r.job_number and r.customer and r.invoice_date) for r in written) > 0.8 * len(written)
+
+
+def test_incremental_sync_adds_complete_jobs(spark, root):
+    rows = jobs_sync.sync_incremental(spark, root, mark=dt.datetime(2024, 1, 1))
+    created = [r.job_id for r in rows.filter("action = 'created'").collect()]
+    table = newest_version(spark, "jobs")
+    written = table.filter(table.job_id.isin(created)).collect()
+    assert len(written) == len(created) > 0
+    assert all(r.job_type and r.site_address is not None for r in written) and any(r.customer_name for r in written)
