@@ -34,6 +34,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 200_000  # words a task keeps
 UNCOVERED = 10.0  # how far a character given as bytes scores below the lowest piece
 
+BYTES = (1, 0.0, -1)  # in place of a piece: one character given as its bytes
+
 
 class Vocabulary:
     """Pieces with their scores, and the ids of the 256 bytes."""
@@ -66,23 +68,32 @@ class Codec:
         self.byte_of = {i: b for b, i in vocabulary.bytes.items()}
         self.mark = [vocabulary.bytes[b] for b in SPACE.encode()]
 
+    def reach(self, score: list[float | None], at: int) -> float:
+        """The score of a position where no piece ends: characters before it are given as bytes."""
+        start = at
+        while score[start] is None:
+            start -= 1
+        for p in range(start, at):
+            score[p + 1] = score[p] + self.uncovered
+        return score[at]
+
     def best(self, word: str) -> list[int]:
         """The ids of the segmentation with the highest score."""
         n = len(word)
-        score = [0.0] + [float("-inf")] * n
-        last = [(1, -1)] * (n + 1)  # length and id of the piece that ends at a position; -1 for bytes
-        done = 0  # positions up to here have their final score
-        for end, (length, gain, i) in self.automaton.iter(word):
-            while done < end:
-                done += 1
-                if score[done] == float("-inf"):
-                    score[done] = score[done - 1] + self.uncovered
-            total = score[end + 1 - length] + gain
-            if total > score[end + 1]:
-                score[end + 1], last[end + 1] = total, (length, i)
+        score: list[float | None] = [0.0] + [None] * n
+        last = [BYTES] * (n + 1)
+        for end, piece in self.automaton.iter(word):
+            length, gain, _ = piece
+            end += 1
+            before = score[end - length]
+            if before is None:  # no piece ends there
+                before = self.reach(score, end - length)
+            total, known = before + gain, score[end]
+            if known is None or total > known:
+                score[end], last[end] = total, piece
         ids: list[int] = []
         while n:
-            length, i = last[n]
+            length, _, i = last[n]
             ids += [i] if i >= 0 else [self.vocabulary.bytes[b] for b in reversed(word[n - 1].encode("utf-8", "surrogatepass"))]
             n -= length
         return ids[::-1]
