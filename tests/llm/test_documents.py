@@ -175,6 +175,21 @@ def test_mixing_reaches_the_shares(spark):
     ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and files, subject to the following conditions:\n\n"
      "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n\n"
      "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY\nOF ANY KIND.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("no full stop here\nLicensed under either of Apache License, Version 2.0 or the [MIT license](LICENSE-MIT) at your option.", ["Apache-2.0", "MIT"]),
+    ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n"
+     " * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1"]),
+    ("                GNU AFFERO GENERAL PUBLIC LICENSE\n                   Version 3, 19 November 2007\n", ["AGPL-3.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that\n"
+     "the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("Made available under the terms of the Eclipse Public License 2.0 which comes with it.", ["EPL-2.0"]),
+    ("Released under CC0.", ["CC0-1.0"]),
+    ("The text is available under the Creative Commons Attribution-ShareAlike 3.0 License; more", ["CC-BY-SA-3.0"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause\nint x;", ["GPL-2.0", "BSD-3-Clause"]),
+    ("/* SPDX-License-Identifier: LicenseRef-Own */ and more", ["LicenseRef-Own"]),
+    ('{"license": "ISC", "main": "x.js"}', ["ISC"]), ("## License\n\nMIT\n", ["MIT"]),
+    ("This code is not licensed under the MIT License.", []), ("Released under the supervision of MIT.", []),
     ("A driving licence is required.", []), ("", []),
 ])
 def test_licence_rules(quoted, found):
