@@ -2,8 +2,9 @@
 
 A document is the multiset of its five-word shingles; two documents are linked when
 their weighted Jaccard similarity (shared occurrences over all occurrences) is at
-least 0.8.  Words are lower-cased runs of letters and digits, so punctuation and
-white space don't matter.
+least 0.8.  Words are lower-cased runs of Unicode letters, marks and digits, so
+punctuation and white space of any script don't matter.  In scripts written without
+spaces (Chinese, Japanese, Thai ...) each letter is a word, so an edit changes few shingles.
 
 Signatures: every shingle owns a Poisson process over (time, weight).  Weight levels
 are whole occurrences, grouped into the intervals (0,1], (1,2], (2,4], (4,8] ... with
@@ -33,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +56,10 @@ SPAN = 1 << 20  # bytes hashed at once
 SLICE = 4 << 20  # bytes of text sketched at once, more for one longer text
 
 BASE = 0x9E3779B97F4A7C15
+# Scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+BETWEEN_LETTERS = rf"(?=[{UNSPACED}&&\p{{L}}])|(?<=[{UNSPACED}])(?=[\p{{L}}\p{{N}}])"
+# Bytes of words, once no other characters beyond ASCII are left between them.
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -179,13 +184,22 @@ def sketch(ids: pa.Array, texts: pa.Array, sketcher: Sketcher) -> Iterator[pa.Re
         i = j
 
 
+def parted(text: Column) -> Column:
+    """Lower-case text with only ASCII characters between its words."""
+    lower = F.lower(text)
+    words = F.regexp_replace(lower, r"[^\p{L}\p{M}\p{N}]+", " ")
+    # The unspaced scripts all start at U+0E00, and few texts have letters from there on.
+    words = F.when(words.rlike(r"[\x{E00}-\x{10FFFF}]"), F.regexp_replace(words, BETWEEN_LETTERS, " ")).otherwise(words)
+    return F.when(F.octet_length(lower) == F.length(lower), lower).otherwise(words)
+
+
 def sketches(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher = Sketcher()
         for b in batches:
             yield from sketch(b.column(0), b.column(1), sketcher)
 
-    return documents.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).mapInArrow(
+    return documents.select("doc_id", parted(F.coalesce("text", F.lit(""))).alias("text")).mapInArrow(
         run, "doc_id long, bag binary, bag_id binary, bands array<long>")
 
 

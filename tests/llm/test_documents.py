@@ -65,6 +65,16 @@ def test_near_copies_are_those_of_a_full_comparison(spark):
     assert all(got[i].kept == (label[i] == i) for i, _ in rows)
 
 
+def test_copies_with_other_typography_or_without_spaces(spark):
+    rng = random.Random(8)
+    plain = " ".join(f"{text(rng, 1)[:-1]} don't - \"{rng.choice(WORDS)}\"." for _ in range(12))
+    curly = plain.replace("'", "\u2019").replace(" - ", "\u00a0\u2014\u00a0").replace(' "', " \u201c").replace('"', "\u201d")
+    han = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(200))
+    edited = han[:100] + "\u3001" + han[101:150] + "\u3002\n" + han[150:]
+    got = {r.doc_id: r.group_id for r in near_copies.near_copies(documents(spark, [(1, plain), (2, curly), (3, han), (4, edited)])).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_signatures_estimate_the_weighted_similarity():
     a, b = np.array([0, 0, 0, 1, 1, 1]), np.array([1, 2, 3, 1, 2, 4]).astype(np.uint64)
     times = np.array([9, 2, 1, 5, 2, 3])
