@@ -18,12 +18,15 @@ missed with probability 0.002, at 0.9 with 1e-7).  Documents with equal multiset
 form one class and are compared once.  Within a bucket, members are first compared
 with one pivot, round after round, while that joins many.  Buckets whose members are
 then still in different groups are compared in full, block by block inside tasks that
-return only which members belong together.  So a bucket of copies costs one comparison
-a copy, pairs are never listed, and no link between groups is lost.
+return only which members belong together; of buckets with the same members, one is.
+So a bucket of copies costs one comparison a copy, pairs are never listed, and no link
+between groups is lost.  Multisets, the largest part of what is written, only move for
+documents that share a bucket, and not for pairs whose sizes rule the similarity out.
 
 Defined results: a null text counts as empty; a text without words is linked to
-nothing; a text of fewer than five words is one shingle; repeated rows are reported
-each, with equal values.
+nothing; a text of fewer than five words is one shingle.  Every row is a document of its
+own: ids may be null or repeat, with equal or with unlike texts.  Null ids come last, so a
+group's id is null only if all of its documents' are.
 """
 
 from __future__ import annotations
@@ -49,9 +52,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 SIZE = BANDS * ROWS
-WORTHWHILE = 50  # a pivot round is followed by another if it linked over one in so many of the open bucket members
+WORTHWHILE = 2  # a pivot round is followed by another if it linked over one in so many of the open bucket members
 BLOCK = 1024  # bucket members compared at once
 COLUMNS = 4096
+NODE = "_near_copies_row"  # a number for each row
 SPAN = 1 << 20  # bytes hashed at once
 SLICE = 4 << 20  # bytes of text sketched at once, more for one longer text
 
@@ -156,8 +160,8 @@ def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts:
     return earliest
 
 
-def sketch(ids: pa.Array, texts: pa.Array, sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
-    """doc_id, bag (32-bit numbers, one for each occurrence), bag_id and bands of each text."""
+def sketch(nodes: pa.Array, ids: pa.Array, texts: pa.Array, sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
+    """node, doc_id, bag (32-bit numbers, one for each occurrence), bag_id and bands of each text."""
     n = len(texts)
     wide = texts.cast(pa.large_string())
     offsets = np.frombuffer(wide.buffers()[1], dtype=np.int64)[wide.offset:wide.offset + n + 1]
@@ -176,11 +180,12 @@ def sketch(ids: pa.Array, texts: pa.Array, sketcher: Sketcher) -> Iterator[pa.Re
         ends = np.cumsum(np.bincount(text, times, minlength=j - i).astype(np.int64))
         bags = [np.sort((each[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(np.append(0, ends), ends)]
         yield pa.RecordBatch.from_arrays([
+            nodes.slice(i, j - i),
             ids.slice(i, j - i),
             pa.array([b or None for b in bags], pa.binary()),
             pa.array([hashlib.blake2b(b, digest_size=16).digest() if b else None for b in bags], pa.binary()),
             pa.array([x if b else [] for x, b in zip(bands.view(np.int64).tolist(), bags)], pa.list_(pa.int64())),
-        ], ["doc_id", "bag", "bag_id", "bands"])
+        ], ["node", "doc_id", "bag", "bag_id", "bands"])
         i = j
 
 
@@ -197,10 +202,10 @@ def sketches(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher = Sketcher()
         for b in batches:
-            yield from sketch(b.column(0), b.column(1), sketcher)
+            yield from sketch(b.column(0), b.column(1), b.column(2), sketcher)
 
-    return documents.select("doc_id", parted(F.coalesce("text", F.lit(""))).alias("text")).mapInArrow(
-        run, "doc_id long, bag binary, bag_id binary, bands array<long>")
+    return documents.select(F.col(NODE).alias("node"), "doc_id", parted(F.coalesce("text", F.lit(""))).alias("text")).mapInArrow(
+        run, "node long, doc_id long, bag binary, bag_id binary, bands array<long>")
 
 
 @F.pandas_udf(T.DoubleType())
@@ -254,57 +259,68 @@ def joined_in_buckets(members: DataFrame, bags: DataFrame, similarity: float) ->
     """(a, b) for documents of one bucket that links connect, each with the first it reaches.
     A bucket of more than BLOCK members is dealt into blocks, and each two blocks are a task's
     work, so no task holds more than two blocks."""
-    blocks = members.groupBy("band", "key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = (members.join(blocks, ["band", "key"])
-             .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # Near copies share many bands, so many buckets have the same members; their hashes' sum tells.
+    alike = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
+    buckets = alike.groupBy("n", "who").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    dealt = (members.join(buckets, "key")
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id"))
+             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node"))
 
     def run(rows: pa.Table) -> pa.Table:
-        ids = rows.column("doc_id").to_numpy()
+        ids = rows.column("node").to_numpy()
         label = groups_among([np.frombuffer(b, dtype=np.uint32) for b in rows.column("bag").to_pylist()], similarity)
         moved = label != np.arange(len(ids))
         return pa.table({"a": ids[label][moved], "b": ids[moved]})
 
-    return dealt.join(bags, "doc_id").groupBy("band", "key", "i", "j").applyInArrow(run, "a long, b long").distinct()
+    return dealt.join(bags, "node").groupBy("key", "i", "j").applyInArrow(run, "a long, b long").distinct()
 
 
-def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: ``doc_id``; ``class_id``, the smallest id with the same
-    multiset of shingles; ``group_id``, the smallest id reachable over links; and
-    ``kept``, whether it is that document."""
+def groups(documents: DataFrame, similarity: float) -> DataFrame:
+    """(``node``, ``doc_id``, ``class_id``, ``group_id``, ``kept``) for each row of ``documents``, which
+    have a number of their own in the column NODE."""
     sketched = stage(sketches(documents), "near_copies_sketches")
-    one_each = sketched.filter("bag_id IS NOT NULL").groupBy("bag_id").agg(F.min("doc_id").alias("class_id"))
-    one_each = stage(one_each, "near_copies_classes")
-    classes = sketched.join(one_each, F.col("class_id") == F.col("doc_id"), "left_semi")
-    members = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count_distinct("doc_id").alias("n")).filter("n > 1").drop("n")
-    members = stage(members.join(shared, ["band", "key"]).distinct(), "near_copies_buckets")
-    wanted = members.select("doc_id").distinct()
-    bags = stage(classes.join(wanted, "doc_id", "left_semi").select("doc_id", "bag").dropDuplicates(["doc_id"]), "near_copies_bags")
-
-    links, grouped, turn, going = None, members.withColumn("label", F.col("doc_id")), 0, True
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")
+    classes = stage(sketched.filter("bag_id IS NOT NULL").groupBy("bag_id").agg(
+        F.min(own).alias("first"), F.first("bands").alias("bands"), F.first(F.octet_length("bag")).alias("size")), "near_copies_classes")
+    members = classes.select("first.node", "size", F.explode("bands").alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = stage(members.join(shared, "key", "left_semi"), "near_copies_buckets")
+    bags = stage(sketched.join(members.select("node").distinct(), "node", "left_semi").select("node", "bag"), "near_copies_bags")
+
+    links, grouped, turn, going = None, members.withColumn("label", F.col("node")), 0, True
     while going:
-        pivots = grouped.groupBy("band", "key").agg(
-            F.min_by(F.struct("doc_id", "label"), F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("pivot"))
-        pairs = (grouped.join(pivots, ["band", "key"]).filter("label <> pivot.label")
-                 .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct())
+        pivots = grouped.groupBy("key").agg(
+            F.min_by(F.struct("node", "label", "size"), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("pivot"))
+        # A pivot meets all others of its bucket now, and so needs no comparison there later.
+        others = stage(grouped.join(pivots, "key").filter("node <> pivot.node"), "near_copies_others")
+        pairs = (others.filter("label <> pivot.label")
+                 .filter(F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size"))
+                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
         found = stage(linked(pairs, bags, similarity), "near_copies_links")
         links = found if links is None else links.union(found)
         labels = connected(links, "near_copies_groups")
-        grouped = (members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("label", F.coalesce("label", "doc_id")))
-        apart = grouped.groupBy("band", "key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
-        grouped = stage(grouped.join(apart.drop("x", "y"), ["band", "key"]), "near_copies_open")
+        grouped = others.select("key", "node", "size").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        apart = grouped.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
+        grouped = stage(grouped.join(apart, "key", "left_semi"), "near_copies_open")
         # Pivots pay while they join many; what they leave apart is compared in full below.
         going, turn = found.count() * WORTHWHILE > grouped.count(), turn + 1
     links = links.union(stage(joined_in_buckets(grouped, bags, similarity), "near_copies_links"))
-    labels = connected(links, "near_copies_groups").toDF("class_id", "group_id")
-    return (sketched.select("doc_id", "bag_id").join(one_each, "bag_id", "left")
-            .withColumn("class_id", F.coalesce("class_id", "doc_id"))
-            .join(labels, "class_id", "left")
-            .select("doc_id", "class_id", F.coalesce("group_id", "class_id").alias("group_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("group_id")))
+    labels = connected(links, "near_copies_groups").join(classes.select("first.node", "first"), "node")
+    tops = labels.groupBy("label").agg(F.min("first").alias("top"))
+    tops = labels.join(tops, "label").select(F.col("first").alias("class"), "top")
+    return (sketched.select("node", "doc_id", "bag_id").join(classes.select("bag_id", "first"), "bag_id", "left")
+            .withColumn("class", F.coalesce("first", own)).join(tops, "class", "left")
+            .withColumn("top", F.coalesce("top", "class"))
+            .select("node", "doc_id", F.col("class.doc_id").alias("class_id"), F.col("top.doc_id").alias("group_id"),
+                    (F.col("node") == F.col("top.node")).alias("kept")))
+
+
+def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document: ``doc_id``; ``class_id``, the smallest id with the same
+    multiset of shingles; ``group_id``, the smallest id reachable over links; and
+    ``kept``, true for one document of each group, one with that id."""
+    return groups(documents.withColumn(NODE, F.monotonically_increasing_id()), similarity).drop("node")
 
 
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -314,7 +330,7 @@ def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """The documents that no earlier one nearly equals, with their own columns: one of each group."""
-    kept = near_copies(documents).filter("kept").select("doc_id")
-    left = documents.join(kept, "doc_id", "left_semi").select(documents.columns)
-    repeats = kept.groupBy("doc_id").count().filter("count > 1")
-    return left if repeats.isEmpty() else left.dropDuplicates(["doc_id"])
+    # Row numbers hold only within one reading, so the numbered rows are written.
+    numbered = stage(documents.withColumn(NODE, F.monotonically_increasing_id()), "near_copies_documents")
+    repeats = groups(numbered, SIMILARITY).filter("NOT kept").select(F.col("node").alias(NODE))
+    return numbered.join(repeats, NODE, "left_anti").drop(NODE)

@@ -59,7 +59,10 @@ def test_near_copies_are_those_of_a_full_comparison(spark):
             if i // 6 == j // 6 and similarity(a, b) >= 0.8:
                 lo, hi = sorted((label[i], label[j]))
                 label = [lo if x == hi else x for x in label]
-    got = {r.doc_id: r for r in near_copies.near_copies(documents(spark, rows + ODD + [ODD[3]])).collect()}
+    found = near_copies.near_copies(documents(spark, rows + ODD + [rows[7]])).collect()
+    got = {r.doc_id: r for r in found if r.kept or r.doc_id != 7}
+    assert len(found) == len(rows) + len(ODD) + 1 and sum(r.kept for r in found if r.group_id == label[7]) == 1
+    got.setdefault(7, next(r for r in found if r.doc_id == 7))
     assert [got[i].group_id for i, _ in rows] == label
     assert all(got[i].kept for i, _ in ODD)
     assert all(got[i].kept == (label[i] == i) for i, _ in rows)
@@ -101,6 +104,14 @@ def test_copies_leave_one_document_of_each_group(spark):
     assert near_copies.near_copies(documents(spark, [])).count() == 0
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(9)
+    one, two, three, four = (text(rng) for _ in range(4))
+    rows = [(1, one), (1, two), (None, three), (None, four), (None, one), (5, three), (None, None), (6, "")]
+    left = near_copies.drop_near_copies(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(1, one), (1, two), (5, three), (None, four), (None, None), (6, "")])
+
+
 def test_toxicity_on_held_out_documents_and_the_sentence_at_fault(spark):
     rng = random.Random(4)
     rows, labels = [], []
