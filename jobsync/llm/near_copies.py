@@ -41,6 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsync.llm.bitmaps import with_partner, without_partner
 from jobsync.operators.clusters import connected
 from jobsync.pyship import ship_by_value
 from jobsync.sinks import stage
@@ -286,7 +287,7 @@ def groups(documents: DataFrame, similarity: float) -> DataFrame:
     members = classes.select("first.node", "size", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stage(members.join(shared, "key", "left_semi"), "near_copies_buckets")
-    bags = stage(sketched.join(members.select("node").distinct(), "node", "left_semi").select("node", "bag"), "near_copies_bags")
+    bags = stage(with_partner(sketched.select("node", "bag"), "node", members.select("node").distinct()), "near_copies_bags")
 
     links, grouped, turn, going = None, members.withColumn("label", F.col("node")), 0, True
     while going:
@@ -332,5 +333,5 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     """The documents that no earlier one nearly equals, with their own columns: one of each group."""
     # Row numbers hold only within one reading, so the numbered rows are written.
     numbered = stage(documents.withColumn(NODE, F.monotonically_increasing_id()), "near_copies_documents")
-    repeats = groups(numbered, SIMILARITY).filter("NOT kept").select(F.col("node").alias(NODE))
-    return numbered.join(repeats, NODE, "left_anti").drop(NODE)
+    repeats = stage(groups(numbered, SIMILARITY).filter("NOT kept").select(F.col("node").alias(NODE)), "near_copies_repeats")
+    return without_partner(numbered, NODE, repeats).drop(NODE)

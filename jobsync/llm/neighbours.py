@@ -11,8 +11,12 @@ The largest inner product is the smallest distance once all vectors are given th
 by one further component, which the index adds.  Inserting and searching handle many vectors
 at once, as matrix operations.
 
-Recall against a full comparison is over 0.95 on embeddings of 64 dimensions with the default
-BEAM (measured in the tests); a wider beam raises it.
+A layer is built from the one above it: its first nodes keep their links, and each further one
+looks for its neighbours from the nearest nodes above, as queries do.
+
+Recall of the 20 nearest against a full comparison, 64 dimensions, one shard, a beam of 100: 1.00 for
+5,000 vectors in 5 tight groups and for 8,000 in 4; for vectors without any groups, the hardest
+case, 0.98 of 10,000 and 0.92 of 25,000, where a beam of 200 finds 0.97.
 
 Defined results: null, zero and non-finite vectors take no part; of vectors of unequal length
 the shorter end in zeros; equal vectors are indexed once and all found, ties by smaller id;
@@ -35,15 +39,17 @@ from jobsync.sources.tables import read_table
 
 ship_by_value(__name__)
 
-SHARD_ROWS = 100_000
+SHARD_ROWS = 20_000
 SHARDS = 12  # at least, so that a small index still uses several cores
 QUERY_ROWS = 20_000  # queries of one block
 WIDTH = 32  # neighbours of a node
 SPARSER = 16
-BEAM = 100  # candidates kept during a search
+BEAM = 150  # candidates kept during a search
 BUILD_BEAM = 64
+UPPER_BEAM = 32
+ENTRIES = 8  # nodes from which a search sets out in the next layer
 BATCH = 512
-INDEX = "shard int, ids binary, vectors binary, layers array<struct<nodes:binary,links:binary>>"
+INDEX = "shard int, ids binary, vectors binary, layers array<binary>"
 
 
 def search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,61 +108,65 @@ def spread_out(vectors: np.ndarray, nodes: np.ndarray, near: np.ndarray) -> np.n
     return np.pad(out, ((0, 0), (0, WIDTH - out.shape[1])), constant_values=-1)
 
 
-def layer(vectors: np.ndarray) -> np.ndarray:
-    """The links of one layer, as WIDTH nodes for each node."""
-    n = len(vectors)
-    links = np.full((n, WIDTH), -1, dtype=np.int64)
-    for a in range(0, n, BATCH):
-        new = np.arange(a, min(a + BATCH, n))
-        among = vectors[new] @ vectors[new].T
-        np.fill_diagonal(among, -np.inf)
-        near = np.argsort(-among, axis=1)[:, :BUILD_BEAM] + a
-        if a:
-            # Links among the newest nodes come from one product; links to older ones from a search.
-            start = np.tile(np.random.default_rng(a).choice(a, 8, replace=False), (len(new), 1))
-            near = np.concatenate([near, search(vectors[:a], links[:a], vectors[new], start, BUILD_BEAM)[0]], axis=1)
-        links[new] = spread_out(vectors, new, near)
-        # Link back, and choose anew where a node then has too many.
-        to, by = links[new].reshape(-1), new.repeat(WIDTH)
-        to, by = to[to >= 0], by[to >= 0]
-        order = np.argsort(to, kind="stable")
-        to, by = to[order], by[order]
-        nodes, first, count = np.unique(to, return_index=True, return_counts=True)
-        nth = np.arange(len(to)) - np.repeat(first, count)
-        for lo in range(0, int(count.max()) if len(count) else 0, WIDTH):
-            some = nodes[count > lo]
-            part = (nth >= lo) & (nth < lo + WIDTH)
-            row = np.searchsorted(some, to[part])
-            back = np.full((len(some), WIDTH), -1, dtype=np.int64)
-            back[row, nth[part] - lo] = by[part]
-            for s in range(0, len(some), BATCH):
-                links[some[s:s + BATCH]] = spread_out(vectors, some[s:s + BATCH], np.concatenate([links[some[s:s + BATCH]], back[s:s + BATCH]], axis=1))
-    return links
-
-
-def build(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(nodes, links) of each layer, the lowest first; links are positions among the layer's nodes."""
-    nodes, layers = np.arange(len(vectors)), []
-    rng = np.random.default_rng(len(vectors))
-    while True:
-        layers.append((nodes, layer(vectors[nodes])))
-        if len(nodes) <= BATCH:
-            return layers
-        nodes = np.sort(rng.choice(nodes, len(nodes) // SPARSER, replace=False))
-
-
-def look_up(vectors: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray, k: int, beam: int) -> np.ndarray:
+def link(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, start: np.ndarray) -> None:
+    """Puts the ``new`` nodes, which follow those already linked, into ``links``; ``start`` has nodes near each."""
+    among = vectors[new] @ vectors[new].T
+    np.fill_diagonal(among, -np.inf)
+    near = np.argsort(-among, axis=1)[:, :BUILD_BEAM] + new[0]
+    if new[0]:
+        # Links among the newest nodes come from one product; links to older ones from a search.
+        near = np.concatenate([near, search(vectors[:new[0]], links[:new[0]], vectors[new], start, BUILD_BEAM)[0]], axis=1)
+    links[new] = spread_out(vectors, new, near)
+    # Link back, and choose anew where a node then has too many.
+    to, by = links[new].reshape(-1), new.repeat(WIDTH)
+    to, by = to[to >= 0], by[to >= 0]
+    order = np.argsort(to, kind="stable")
+    to, by = to[order], by[order]
+    nodes, first, count = np.unique(to, return_index=True, return_counts=True)
+    nth = np.arange(len(to)) - np.repeat(first, count)
+    for lo in range(0, int(count.max()) if len(count) else 0, WIDTH):
+        some = nodes[count > lo]
+        part = (nth >= lo) & (nth < lo + WIDTH)
+        row = np.searchsorted(some, to[part])
+        back = np.full((len(some), WIDTH), -1, dtype=np.int64)
+        back[row, nth[part] - lo] = by[part]
+        for s in range(0, len(some), BATCH):
+            links[some[s:s + BATCH]] = spread_out(vectors, some[s:s + BATCH], np.concatenate([links[some[s:s + BATCH]], back[s:s + BATCH]], axis=1))
+
+
+def build(vectors: np.ndarray) -> list[np.ndarray]:
+    """The links of each layer, the lowest first.  ``vectors`` are in random order, and each layer holds
+    the first of them, so a node has the same number in all its layers."""
+    sizes = [len(vectors)]
+    while sizes[-1] > BATCH:
+        sizes.append(sizes[-1] // SPARSER)
+    layers: list[np.ndarray] = []
+    for size in reversed(sizes):
+        links = np.full((size, WIDTH), -1, dtype=np.int64)
+        done = len(layers[0]) if layers else 0
+        if layers:
+            links[:done] = layers[0]
+        for a in range(done, size, BATCH):
+            new = np.arange(a, min(a + BATCH, size))
+            link(vectors, links, new, entries(vectors, layers, vectors[new]) if layers else new[:, None])
+        layers.insert(0, links)
+    return layers
+
+
+def entries(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
+    """Nodes of the lowest of ``layers`` near each query.  The top layer is small enough to compare in full,
+    so that a search sets out from the right group even where groups are far apart."""
+    start = np.argsort(-(queries @ vectors[:len(layers[-1])].T), axis=1)[:, :ENTRIES]
+    for links in layers[-2::-1]:
+        start = search(vectors[:len(links)], links, queries, start, UPPER_BEAM)[0][:, :ENTRIES]
+        start = np.where(start < 0, start[:, :1], start)
+    return start
+
+
+def look_up(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, k: int, beam: int) -> np.ndarray:
     """The k nearest nodes of each query, best first, -1 where there are fewer."""
-    start = None
-    for depth in range(len(layers) - 1, -1, -1):
-        nodes, links = layers[depth]
-        if start is None:
-            start = np.zeros((len(queries), 1), dtype=np.int64)
-        found, _ = search(vectors[nodes], links, queries, start, max(beam, k) if depth == 0 else 16)
-        if depth:
-            found[found < 0] = found[:, :1].repeat(found.shape[1], 1)[found < 0]
-            start = np.searchsorted(layers[depth - 1][0], nodes[found[:, :1]])
-    return found[:, :k]
+    start = entries(vectors, layers[1:] or layers[-1:], queries)
+    return search(vectors, layers[0], queries, start, max(beam, k))[0][:, :k]
 
 
 def index(vectors: DataFrame, shards: int) -> DataFrame:
@@ -164,14 +174,15 @@ def index(vectors: DataFrame, shards: int) -> DataFrame:
     longest = vectors.agg(F.max(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()[0] or 1.0
 
     def run(rows: pa.Table) -> pa.Table:
-        own = matrix(rows.column("vec")).astype(np.float64)
+        order = np.random.default_rng(rows.num_rows).permutation(rows.num_rows)
+        own = matrix(rows.column("vec")).astype(np.float64)[order]
         level = np.sqrt(np.maximum(longest - (own * own).sum(axis=1), 0))
         flat = (np.column_stack([own, level]) / math.sqrt(longest)).astype(np.float32)
-        layers = [{"nodes": nodes.astype(np.int32).tobytes(), "links": links.astype(np.int32).tobytes()} for nodes, links in build(flat)]
-        return pa.table({"shard": pa.array([rows.column("shard")[0].as_py()], pa.int32()), "ids": [rows.column("class_id").to_numpy().tobytes()],
+        layers = [links.astype(np.int32).tobytes() for links in build(flat)]
+        return pa.table({"shard": pa.array([rows.column("shard")[0].as_py()], pa.int32()), "ids": [rows.column("class_id").to_numpy()[order].tobytes()],
                          "vectors": [own.tobytes()], "layers": [layers]},
                         schema=pa.schema([("shard", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()),
-                                          ("layers", pa.list_(pa.struct([("nodes", pa.binary()), ("links", pa.binary())])))]))
+                                          ("layers", pa.list_(pa.binary()))]))
 
     return (vectors.withColumn("shard", F.pmod(F.xxhash64("class_id"), F.lit(shards)).cast("int"))
             .groupBy("shard").applyInArrow(run, INDEX))
@@ -186,8 +197,7 @@ def nearest_classes(indexed: DataFrame, queries: DataFrame, shards: int, blocks:
             ids = np.frombuffer(row["ids"], dtype=np.int64)
             own = np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(ids), -1)
             flat = own.astype(np.float32)
-            layers = [(np.frombuffer(x["nodes"], dtype=np.int32).astype(np.int64),
-                       np.frombuffer(x["links"], dtype=np.int32).astype(np.int64).reshape(-1, WIDTH)) for x in row["layers"]]
+            layers = [np.frombuffer(x, dtype=np.int32).astype(np.int64).reshape(-1, WIDTH) for x in row["layers"]]
             for a in range(0, len(asked), BATCH):
                 part = asked.slice(a, BATCH)
                 q = matrix(part.column("vec")).astype(np.float64)

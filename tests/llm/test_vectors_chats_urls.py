@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from jobsync.llm import conversations, near_vectors, neighbours, url_filter
@@ -43,6 +44,19 @@ def test_cells_with_many_vectors_are_compared_in_blocks(spark, monkeypatch):
     assert {r.n_links for r in near_vectors.near_vectors(embeddings(spark, enumerate(v))).collect()} == {119}
 
 
+@pytest.mark.parametrize("count, groups", [(5000, 5), (8000, 4), (3000, 0)])
+def test_graph_of_one_shard_finds_neighbours_in_tight_groups(count, groups):
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(count, 64))
+    if groups:
+        v = rng.normal(size=(groups, 64))[rng.integers(groups, size=count)] + v * 0.1
+    v = (v / np.linalg.norm(v, axis=1)[:, None]).astype(np.float32)
+    asked = v[::40]
+    found = neighbours.look_up(v, neighbours.build(v), asked, 20, neighbours.BEAM)
+    best = np.argsort(-(asked @ v.T), axis=1)[:, :20]
+    assert np.mean([len({*a} & {*b}) / 20 for a, b in zip(found.tolist(), best.tolist())]) >= 0.95
+
+
 def test_neighbours_recall_and_ties(spark):
     v = clustered(3)
     out = neighbours.neighbours(embeddings(spark, [*enumerate(v), *BAD]), F.col("vec_id") % 20 == 0, k=10).collect()
