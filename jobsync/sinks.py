@@ -49,6 +49,13 @@ def new_version_name() -> str:
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def write_new(df: DataFrame, table: str) -> str:
+    """Write ``df`` as a new version of ``table``; returns its folder."""
+    path = f"{warehouse(df.sparkSession)}/{table}/{new_version_name()}"
+    df.write.parquet(path)
+    return path
+
+
 def write_version(df: DataFrame, table: str, version: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``table`` and return it read back."""
     spark = df.sparkSession
