@@ -1,13 +1,14 @@
 """Order-dependent steps without single-task windows.
 
 A window with no partition key, or partitioned by a key that holds a large
-share of the rows, runs in one task.  Two helpers avoid that:
+share of the rows, runs in one task.  Three helpers avoid that:
 
 * ``global_index``: the 1-based position of every row in a total order.
 * ``previous_in_group``: per group, each row's predecessor in a given order
   (a ``lag`` over an ordered group).
+* ``greatest_before``: per group, the greatest value among the rows before each.
 
-Both sort once with range partitioning, which splits even a single hot key
+All sort once with range partitioning, which splits even a single hot key
 across many partitions on its secondary sort columns.  Work inside a partition
 is an ordinary window whose groups are bounded by the partition size; the
 carry-over between partitions is a tiny per-partition boundary table (one row
@@ -67,3 +68,22 @@ def previous_in_group(df: DataFrame, keys: list[str], order: list[Column], value
         j = j.withColumn(prefix + v, F.when(from_carry, F.col(f"_carry.{v}")).otherwise(F.col(prefix + v)))
     has_prev = (~F.col("_first_in_part")) | from_carry
     return j.withColumn("_has_prev", has_prev).drop("_pid", "_carry", "_first_in_part")
+
+
+def greatest_before(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among the earlier rows of the group ``keys`` by
+    ``order`` (null for a group's first row)."""
+    s = _sorted_with_pid(df, [F.col(k) for k in keys] + order)
+    before = (Window.unboundedPreceding, -1)
+    local = s.withColumn("_group", F.struct(*keys)).withColumn(
+        "_own", F.max(value).over(Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(*before)))
+    # Only a partition's first group can have begun in earlier ones, where it was the last.
+    each = s.groupBy("_pid", F.struct(*keys).alias("_group")).agg(F.max(value).alias("_most"))
+    ends = each.groupBy("_pid").agg(F.min("_group").alias("opens"), F.max("_group").alias("closes"), F.max_by("_most", "_group").alias("_most"))
+    events = (ends.select("_pid", F.col("closes").alias("_group"), F.lit(1).alias("_end"), "_most")
+              .unionByName(ends.select("_pid", F.col("opens").alias("_group"), F.lit(0).alias("_end")), allowMissingColumns=True))
+    carried = (events.withColumn("_carry", F.max("_most").over(Window.partitionBy("_group").orderBy("_pid", "_end").rowsBetween(*before)))
+               .filter("_end = 0").select("_pid", F.col("_group").alias("_opens"), "_carry"))
+    return (local.join(F.broadcast(carried), "_pid", "left")
+            .withColumn(name, F.when(F.col("_group") == F.col("_opens"), F.greatest("_own", "_carry")).otherwise(F.col("_own")))
+            .drop("_pid", "_group", "_own", "_opens", "_carry"))

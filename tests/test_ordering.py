@@ -8,7 +8,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from jobsync.operators.ordering import global_index, previous_in_group
+from jobsync.operators.ordering import global_index, greatest_before, previous_in_group
 
 
 def skewed(spark, n=3000):
@@ -34,3 +34,15 @@ def test_global_index_is_a_dense_order(spark):
     got = global_index(df, [F.col("k"), F.col("t")], "i").select("k", "t", "i").collect()
     order = sorted((k, t) for k, t, _ in rows)
     assert sorted((r.i, r.k, r.t) for r in got) == [(i + 1, k, t) for i, (k, t) in enumerate(order)]
+
+
+def test_greatest_before_also_where_one_group_fills_partitions(spark):
+    rnd = random.Random(7)
+    rows = [("hot" if i % 3 else f"k{i % 5}", i, rnd.randrange(1000)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, at int, v int").repartition(7)
+    want, most = [], {}
+    for k, at, v in rows:
+        want.append((k, at, v, most.get(k)))
+        most[k] = max(v, most.get(k, v))
+    got = greatest_before(df, ["k"], [F.col("at")], "v", "earlier")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
