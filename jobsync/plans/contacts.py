@@ -19,7 +19,7 @@ from jobsync.functions.keys import number_value, with_prefix
 from jobsync.functions.text import is_blank, is_truthy
 from jobsync.operators.records import J as JOB_FIELDS
 from jobsync.plans.audits import CONTACT_REQUIRED
-from jobsync.sinks import append, stage, write_version
+from jobsync.sinks import append, stage, stage_counted, write_version
 from jobsync.sources import details as det
 from jobsync.sources.tables import read_table
 
@@ -50,10 +50,10 @@ def _with_key(contacts: DataFrame) -> DataFrame:
     return contacts.withColumn("_k", with_prefix(F.col("job")))
 
 
-def _report(merged: DataFrame, name: str, outcome: str) -> None:
-    counts = merged.groupBy(F.col(outcome).alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
-    append(counts.select(F.lit(name).alias("job"), F.current_timestamp().alias("at"), "outcome", "rows"),
-           "contact_reports")
+def _report(spark: SparkSession, name: str, counts: dict[str, int]) -> None:
+    """Adds the number of rows of every outcome, zero included, to ``contact_reports``."""
+    append(spark.createDataFrame([(name, *c) for c in counts.items()], "job string, outcome string, rows long")
+           .select("job", F.current_timestamp().alias("at"), "outcome", "rows"), "contact_reports")
 
 
 def backfill_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +73,11 @@ def backfill_contacts(spark: SparkSession, root: str) -> DataFrame:
     out = out.withColumn("changed", changed).withColumn(
         "outcome", F.when(~F.col("_found"), F.lit("not found")).when(F.col("changed"), F.lit("updated"))
         .otherwise(F.lit("unchanged")))
-    out = stage(out.drop(*[f"_o_{c}" for c in CONTACT_COLUMNS], "_found"), "backfill_contacts")
+    out, counts = stage_counted(out.drop(*[f"_o_{c}" for c in CONTACT_COLUMNS], "_found"), "backfill_contacts",
+                                "outcome", ["updated", "unchanged", "not found"])
     base = read_table(spark, root, "target_contacts").columns
     write_version(out.select(*base), "contacts")
-    _report(out, "backfill_contacts", "outcome")
+    _report(spark, "backfill_contacts", counts)
     return out.select("record_id", *CONTACT_COLUMNS, "changed")
 
 
@@ -163,7 +164,9 @@ def backfill_recent_contacts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     keys = recent_keys(contacts, as_of)
     vals = details_by_number(spark, root, recent_profile_values())
     # At most twice RECENT_LIMIT keys: the recent rows, else the highest numbers.
-    out = stage(refresh_incomplete(contacts, keys, vals, small_keys=True), "backfill_recent_contacts")
+    out, counts = stage_counted(refresh_incomplete(contacts, keys, vals, small_keys=True), "backfill_recent_contacts",
+                                "outcome", ["updated", "skipped", "not found"])
     write_version(out.drop("outcome"), "contacts")
-    _report(out.filter(F.col("outcome").isNotNull()), "backfill_recent_contacts", "outcome")
+    # All rows are written or none, so a finished refresh has no failed rows.
+    _report(spark, "backfill_recent_contacts", counts | {"failed": 0})
     return out.filter(F.col("outcome").isNotNull()).select("job", "record_id", "outcome")

@@ -10,12 +10,13 @@ from jobsync.functions.dates import DEFAULT_AS_OF, as_of_day, text_utc_day
 from jobsync.functions.jsonval import MONEY, first_positive, vfield, vnumber, vnumeric, vpick, vtext
 from jobsync.functions.text import is_truthy, pick
 from jobsync.operators.ordering import global_index
+from jobsync.parts import add_rows
 from jobsync.plans.job_invoices import LANDED_FIELDS, landed_fields
-from jobsync.sinks import append, export_json, stage
+from jobsync.sinks import append, export_json, new_version_name, stage
 from jobsync.sources import board as brd
 from jobsync.sources import pages as pg
 from jobsync.sources import walk
-from jobsync.sources.tables import read_table
+from jobsync.sources.tables import read_table, table_path
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -209,21 +210,17 @@ def closed_job_feed(spark: SparkSession, root: str) -> DataFrame:
     return idx.select("job_number", "ord", "v.status", "v.customer")
 
 
-def append_minimal_jobs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def append_minimal_jobs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, name: str | None = None) -> DataFrame:
     """One minimal jobs row per active-list summary on every landed page, with no key
-    check; the rows are appended to the jobs table."""
+    check; the rows are appended to the jobs table.  Only they are written: the table is then
+    ``parts.read_parts(spark, name)``, and further calls with that name append to it."""
     lands = pg.parse_pages(pg.distinct_landings(_pages(spark, root), ["active_jobs"])).filter("valid")
     rows = lands.select(F.explode("records").alias("rec")).select(
         vtext("rec", "internal_id").alias("job_id"), vtext("rec", "description").alias("description"),
         vtext("rec", "job_type").alias("job_type"), vtext("rec", "status").alias("job_status"),
         as_of_day(as_of).alias("created_date"), F.lit(False).alias("has_active_works_order"))
     rows = stage(rows, "append_minimal_jobs")
-    target = read_table(spark, root, "target_jobs")
-    from jobsync.operators.merge import with_record_ids
-    from jobsync.sinks import write_version
-
-    numbered = with_record_ids(rows, target, [F.col("job_id"), F.col("description")])
-    write_version(target.unionByName(numbered, allowMissingColumns=True), "jobs")
+    add_rows(rows, [F.col("job_id"), F.col("description")], name or f"jobs-{new_version_name()}", table_path(root, "target_jobs"))
     return rows
 
 

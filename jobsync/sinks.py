@@ -13,7 +13,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.jobsync.warehouse"
 
@@ -85,3 +86,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{warehouse(spark)}/_stage/{name}/{new_version_name()}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_counted(df: DataFrame, name: str, column: str, values: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """``stage``, and how many rows hold each of the values in a column, counted while writing."""
+    seen = Observation()
+    counts = [F.count_if(F.col(column).eqNullSafe(v)).alias(v) for v in values]
+    return stage(df.observe(seen, *counts), name), seen.get

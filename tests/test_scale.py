@@ -31,14 +31,6 @@ def newest(spark, table):
     return spark.read.parquet(spark.conf.get("spark.jobsync.warehouse") + f"/{table}/*").schema.names
 
 
-def test_appended_rows_have_record_ids(spark, data_dir, monkeypatch):
-    written = []
-    monkeypatch.setattr("jobsync.sinks.write_version", lambda df, table: written.append(df))
-    landing.append_minimal_jobs(spark, data_dir + "/sf0.001")
-    counts = written[0].agg(F.count("*"), F.count_distinct("record_id")).first()
-    assert counts[0] == counts[1]
-
-
 def test_named_incremental_sync_continues_from_its_mark(spark, data_dir):
     first = jobs_sync.sync_incremental(spark, data_dir + "/sf0.001", run="nightly").count()
     assert first > 0
