@@ -77,7 +77,7 @@ RULES = [
 TELLING = re.compile("licen[sc]|permission|redistribution|software|rights")  # every known sentence has one
 KNOWN = re.compile("|".join(f"(?P<s{k}>{p})" for k, p in enumerate(SENTENCES.values())))
 IDENTIFIERS = list(SENTENCES)
-AT_ENDS = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?!\s*\n))+")
+AT_ENDS = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?![^\S\n]*\n))+")
 AT_LINES = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$))+")
 NOT_WORD = re.compile(r"\W+")
 
@@ -132,7 +132,8 @@ STATED = re.compile(
 BEFORE = re.compile(r"(?P<this>\bthis \w+ is )\Z|(?:\b(?:not|never|no longer)|n['\u2019]t)\s+\Z|[^\W_]\Z")  # a "this" opens the statement, the others undo it
 FIELD = re.compile(r"licen[sc]es?\b[\"'*_ \t]{0,9}(?:[:=]{1,9}|is\b|\n[-=\s]{0,80}\n(?=[^\n]{1,60}(?:\n|$)))")
 TITLED = re.compile("licen[sc]e|universal|international")  # every title has one
-TITLE = re.compile(rf"[^\w\n]*(?:the )?(?P<name>{NAME})[^\w\n]*(?:\([^()\n]*\)|(?:\d+ )?[a-z]+ \d{{4}})?[^\w\n]*$", re.M)
+BESIDE = r"(?:[^\w\n(]|\((?![^\w()\n]*\w[^()\n]*\)))*+"  # no words, and not the start of words in brackets
+TITLE = re.compile(rf"[^\w\n]*+(?:the )?(?P<name>{NAME}){BESIDE}(?:\([^()\n]*\)|(?:\d+ )?[a-z]+ \d{{4}})?[^\w\n]*+$", re.M)
 SPDX_ID = r"[A-Za-z0-9](?:[\w.+:-]*[\w+])?"
 SPDX = re.compile(rf"(?i:licen[sc]e-identifier):[ \t]*(\(*{SPDX_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID}\)*)*)")
 SPDX_PART = re.compile(rf"(WITH[ \t]+)?({SPDX_ID})")
@@ -174,7 +175,13 @@ def named_licences(text: str) -> list[tuple[int, int, str]]:
     if "licen" in plain:
         for m in FIELD.finditer(plain):
             add(m.start(), FIRST.match(plain, m.end()))
-    for line in {plain.rfind("\n", 0, m.start()) + 1 for m in TITLED.finditer(plain)}:
+    line, seen = -1, 0
+    for telling in TITLED.finditer(plain):
+        start = plain.rfind("\n", seen, telling.start()) + 1
+        seen = telling.start()
+        if line >= 0 and not start:  # still the same line
+            continue
+        line = start
         if m := TITLE.match(plain, line):
             found.setdefault(m.start("name"), (*m.span("name"), f"names {licence_of(m)}"))
     for m in SPDX.finditer(text) if "e-identifier" in plain else ():

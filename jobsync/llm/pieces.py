@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
@@ -136,9 +137,10 @@ def default_model() -> str:
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of a text column, as array<int>."""
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = Codec(vocabulary)
-        return pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
+        for texts in batches:
+            yield pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
 
     return ids(text)
 
@@ -146,9 +148,10 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of a column of ids."""
     @F.pandas_udf("string")
-    def texts(rows: pd.Series) -> pd.Series:
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = Codec(vocabulary)
-        return pd.Series([None if r is None else codec.decode(r) for r in rows], dtype=object)
+        for rows in batches:
+            yield pd.Series([None if r is None else codec.decode(r) for r in rows], dtype=object)
 
     return texts(ids)
 
@@ -159,6 +162,14 @@ def encoded(documents: DataFrame, model: str | None = None) -> DataFrame:
             .withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0))))
 
 
+def round_trip(documents: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_tokens``, and whether the ids decode to the very text (``restored``)."""
+    vocabulary = Vocabulary(model or default_model())
+    return (documents.select("doc_id", "text", encode("text", vocabulary).alias("ids"))
+            .select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"),
+                    decode("ids", vocabulary).eqNullSafe(F.col("text")).alias("restored")))
+
+
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's token ids."""
-    return encoded(read_table(spark, tables, "documents"))
+    """Every document's token ids, each decoded again to show that nothing is lost."""
+    return round_trip(read_table(spark, tables, "documents"))

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -224,3 +225,26 @@ def test_licences_of_odd_documents(spark):
 def test_span_digest(spark):
     one = secrets.secrets(documents(spark, [(1, "token=abcdefgh")])).select(F.sha2(secrets.listed("found"), 256)).first()[0]
     assert one == hashlib.sha256(b"assign:0:14").hexdigest()
+
+
+@pytest.mark.parametrize("text", ["MIT License" + "-" * 200_000 + "x", "MIT License" + "(" * 200_000 + "x", "Software." + "\n" * 200_000 + "x",
+                                  "license " * 40_000], ids=["dashes", "brackets", "lines", "names"])
+def test_licence_scan_takes_time_in_proportion_to_long_texts(text):
+    start = time.process_time()
+    licences.known_sentences(text)
+    assert time.process_time() - start < 5
+
+
+@pytest.mark.parametrize("title", ["MIT License", "The MIT License (MIT)", "-- MIT License (-) (2020) --", "# MIT License #", "MIT License ((Expat)",
+                                   "Apache License\nsee MIT License\nMIT License"])
+def test_licence_titles(title):
+    assert licences.known_sentences(title)[-1][2] == "names MIT"
+
+
+def test_ids_decode_to_every_text(spark):
+    # Made-up texts: none, empty, repeated, marks, odd spaces and characters outside the vocabulary.
+    texts = [None, "", "a b", "a b", " two  spaces ", "\u2581mark \u2581", "\U0001F9EA \u0e01\n\t\r\x00", "x" * 50_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in pieces.round_trip(rows).collect()}
+    assert len(got) == len(texts) and all(r["restored"] for r in got.values())
+    assert got[0]["ids"] is None and got[1]["ids"] == [] and got[2]["ids"] == got[3]["ids"]
