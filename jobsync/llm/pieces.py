@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -66,7 +66,9 @@ class Codec:
         self.automaton.make_automaton()
         self.uncovered = min(vocabulary.scores.values()) - UNCOVERED
         self.known: dict[str, list[int]] = {}
-        self.byte_of = {i: b for b, i in vocabulary.bytes.items()}
+        self.spelled = [vocabulary.pieces[i].replace(SPACE, " ").encode() if i in vocabulary.scores else b"" for i in range(len(vocabulary.pieces))]
+        for b, i in vocabulary.bytes.items():
+            self.spelled[i] = bytes([b])
         self.mark = [vocabulary.bytes[b] for b in SPACE.encode()]
 
     def reach(self, score: list[float | None], at: int) -> float:
@@ -120,14 +122,8 @@ class Codec:
             ids += found
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif i in self.vocabulary.scores:
-                out += self.vocabulary.pieces[i].replace(SPACE, " ").encode()
-        return out.decode("utf-8", "replace")[1:]
+    def decode(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def default_model() -> str:
