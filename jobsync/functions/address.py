@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsync.functions.text import col_, is_blank, is_truthy
+from jobsync.functions.jsonval import is_object, path, vtext
+from jobsync.functions.text import col_, is_blank, is_truthy, pick
 
 # Address parts in display order for each formatting style.
 ADDRESS_STYLES = {
@@ -35,6 +36,13 @@ def format_address(addr: Column | str, style: str = "full") -> Column:
     return F.when(a.isNull(), F.lit("")).otherwise(F.array_join(F.filter(parts, keep), sep))
 
 
+def landed_address(rec: str) -> Column:
+    """The site address of a landed record, which gives it as text or as an object; null when empty."""
+    parts = ", ".join(f"{part} string" for part in ADDRESS_STYLES["full"][0])
+    struct = F.try_variant_get(F.col(rec), path("site_address"), f"struct<{parts}>")
+    return pick(F.when(is_object(rec, "site_address"), format_address(struct)).otherwise(vtext(rec, "site_address")))
+
+
 def has_street_or_city(addr: Column | str) -> Column:
     a = col_(addr)
     return a.isNotNull() & (is_truthy(a["address_1"]) | is_truthy(a["address_city"]))

@@ -38,8 +38,8 @@ def job_status(job: Column | None = None) -> Column:
     return F.coalesce(first_nonblank(job["job_status"], job["status_name"]), F.lit(""))
 
 
-def job_record(details: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The flat jobs-table row of the full profile."""
+def job_record(details: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The flat jobs-table row of the full profile; columns named in ``keep`` stay beside it."""
     site_text = F.coalesce(
         F.when(J["site_address"].isNotNull(), format_address(J["site_address"], "full")),
         J["site_address_text"], F.lit(""))
@@ -51,7 +51,7 @@ def job_record(details: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                       F.when(F.size(F.split(J["site_address_text"], ",")) >= 3, t_city), F.lit(""))
     site = site_contact()
     return details.select(
-        detail_job_number().alias("job_id"),
+        *keep, detail_job_number().alias("job_id"),
         F.coalesce(pick(J["customer_full_name"], J["customer"]["customer_full_name"]), F.lit("")).alias("customer_name"),
         J["customer_id"].alias("customer_id"),
         F.coalesce(J["brief_description"], F.lit("")).alias("description"),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from jobsync.functions.address import billing_address_full, format_address
 from jobsync.functions.contacts import contact_email, contact_phone, full_name, site_contact
 from jobsync.functions.dates import text_utc_day
-from jobsync.functions.jsonval import vbool, vnumeric, vpick
+from jobsync.functions.jsonval import vpick
 from jobsync.functions.keys import detail_job_number, with_prefix
 from jobsync.functions.text import first_nonblank, is_blank, pick
 from jobsync.operators.merge import upsert
+from jobsync.plans.job_invoices import is_settled, paid_amount
 from jobsync.sinks import append, stage, write_version
 from jobsync.sources import details as det
 from jobsync.sources.pages import scan_records
@@ -70,8 +71,7 @@ def update_invoice_payments(spark: SparkSession, root: str) -> DataFrame:
     status = F.coalesce(vpick("rec", "status"), F.lit("Unknown"))
     records = scan_records(read_table(spark, root, "landed_pages"), ["invoices"]).select(
         number.alias("invoice_number"), F.struct("landed_at", "request", "page", "position").alias("at"),
-        F.struct(status.alias("invoice_status"), F.coalesce(vnumeric("rec", "amount_paid"), vnumeric("rec", "paid_amount")).alias("amount_paid"),
-                 ((F.lower(status) == "paid") | (vbool("rec", "is_final") & vbool("rec", "is_sent"))).alias("done")).alias("r"))
+        F.struct(status.alias("invoice_status"), paid_amount("rec").alias("amount_paid"), is_settled("rec").alias("done")).alias("r"))
     newest = records.filter("invoice_number IS NOT NULL").groupBy("invoice_number").agg(F.max_by("r", "at").alias("r")).select("invoice_number", "r.*")
     merged = stage(upsert(read_table(spark, root, "target_invoices"), newest, "invoice_number", PAYMENT, insert=False), "invoice_payments")
     write_version(merged.drop("action", "prev"), "invoices")

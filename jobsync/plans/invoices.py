@@ -12,7 +12,14 @@ from jobsync.functions.keys import detail_job_number, job_number, with_prefix
 from jobsync.functions.text import contains_any, first_nonblank, is_blank, is_truthy, pick
 from jobsync.operators.merge import upsert, with_record_ids
 from jobsync.plans.common import now_utc, record_run_step
-from jobsync.plans.job_invoices import LANDED_FIELDS, by_invoice_number, job_invoice_rows, landed_fields
+from jobsync.plans.job_invoices import (
+    LANDED_FIELDS,
+    by_invoice_number,
+    invoice_fields_of_detail,
+    job_fields,
+    job_invoice_rows,
+    landed_fields,
+)
 from jobsync.sinks import export_json, stage, write_version
 from jobsync.sources import details as det
 from jobsync.sources import pages as pg
@@ -72,7 +79,7 @@ def sync_status_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     the 20 most recently created jobs do."""
     started = now_utc()
     latest = det.latest_per_job(read_table(spark, root, "job_details"))
-    jobs = latest.select("job", "invoices", job_number(F.col("job.internal_id"), F.col("job.internal_job_id"))
+    jobs = latest.select("job", "site_contact", "invoices", job_number(F.col("job.internal_id"), F.col("job.internal_job_id"))
                          .alias("job_number"),
                          contains_any(_status(), INVOICEABLE_KEYWORDS).alias("ok"),
                          F.coalesce(parse_instant(F.col("job.created_at")), F.timestamp_seconds(F.lit(0)))
@@ -81,20 +88,26 @@ def sync_status_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     newest = jobs.orderBy(F.col("created").desc(), F.col("job_number")).limit(20).withColumn("fallback", F.lit(True))
     chosen = (jobs.filter("ok").withColumn("fallback", F.lit(False))
               .unionByName(newest.filter(n_ok == 0)))
-    invs = chosen.select("job_number", "job", F.coalesce("job.invoices", "invoices").alias("invs"))
-    nested = invs.select("job_number", F.explode("invs").alias("inv")).select(
+    about = {name: c for name, c in job_fields().items() if name != "job_number"}
+    invs = chosen.select("job_number", F.col("job.id").alias("job_id"), F.coalesce("job.invoices", "invoices").alias("invs"),
+                         *[c.alias(name) for name, c in about.items()])
+    of_invoice = invoice_fields_of_detail(F.col("inv"), as_of)
+    nested = invs.select("job_number", *about, F.explode("invs").alias("inv")).select(
         first_nonblank(F.col("inv.id"), F.col("inv.invoice_number")).alias("invoice_number"), "job_number",
         F.coalesce(F.col("inv.status"), F.lit("Unknown")).alias("invoice_status"),
-        F.coalesce(F.col("inv.total"), _money(PLACEHOLDER_AMOUNT)).alias("total"))
+        F.coalesce(F.col("inv.total"), _money(PLACEHOLDER_AMOUNT)).alias("total"),
+        *about, *[c.alias(name) for name, c in of_invoice.items()])
     placeholders = invs.filter(F.coalesce(F.size("invs"), F.lit(0)) == 0).select(
-        F.concat(F.lit("WO-"), F.col("job.id")).alias("invoice_number"), "job_number",
-        F.lit(PLACEHOLDER_STATUS).alias("invoice_status"), _money(PLACEHOLDER_AMOUNT).alias("total"))
-    source = (nested.unionByName(placeholders).filter(F.col("invoice_number").isNotNull())
-              .groupBy("invoice_number").agg(F.min(F.struct("job_number", "invoice_status", "total")).alias("s"))
+        F.concat(F.lit("WO-"), F.col("job_id")).alias("invoice_number"), "job_number",
+        F.lit(PLACEHOLDER_STATUS).alias("invoice_status"), _money(PLACEHOLDER_AMOUNT).alias("total"), *about,
+        as_of_day(as_of).alias("invoice_date"), F.date_add(as_of_day(as_of), PLACEHOLDER_DUE_DAYS).alias("due_date"),
+        _money(0.0).alias("amount_paid"), F.lit(False).alias("done"))
+    columns = ["job_number", "invoice_status", "total", *about, *of_invoice]
+    source = (nested.unionByName(placeholders, allowMissingColumns=True).filter(F.col("invoice_number").isNotNull())
+              .groupBy("invoice_number").agg(F.min(F.struct(*columns)).alias("s"))
               .select("invoice_number", "s.*"))
     target = read_table(spark, root, "target_invoices")
-    merged = stage(upsert(target, source, "invoice_number", ["job_number", "invoice_status", "total"]),
-                   "sync_status_invoices")
+    merged = stage(upsert(target, source, "invoice_number", columns), "sync_status_invoices")
     write_version(merged.drop("action", "prev"), "invoices")
     record_run_step(merged, "invoices", started)
     return merged.filter(F.col("action") != "kept").dropDuplicates(["invoice_number"]).select(
@@ -189,7 +202,7 @@ def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     """Invoices waiting on the board (works orders and customer invoices in
     to-invoice sections) upserted into the invoices table; when the board holds
     none, the invoices of the prioritised jobs instead.  Rows carry the job number,
-    customer, address, dates and line items that their source gives."""
+    customer, address, dates, line items and payment that their source gives."""
     from jobsync.plans.landing import invoice_fields, works_order_rows
     from jobsync.plans.selection import prioritize_jobs
     from jobsync.sources.walk import harvest
@@ -198,10 +211,11 @@ def sync_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     pages = read_table(spark, root, "landed_pages")
     # Written once: the board references feed two joins and the size gate.
     refs = stage(harvest(pages, "invoice_refs", ["board"]).distinct(), "board_invoice_refs")
-    wo = works_order_rows(pages).join(
+    wo = works_order_rows(pages, as_of).join(
         refs.filter(F.col("kind") == "works_order").select(F.col("id").alias("order_id")), "order_id", "left_semi")
     inv_recs = pg.scan_records(pages, ["invoices"])
-    cust = (inv_recs.select(vtext("rec", "id").alias("id"), *invoice_fields(as_of=as_of)[:4], *landed_fields())
+    number, _, total, status = invoice_fields(as_of=as_of)[:4]
+    cust = (inv_recs.select(vtext("rec", "id").alias("id"), number, total, status, *landed_fields())
             .join(refs.filter(F.col("kind") == "customer_invoice").select("id"), "id", "left_semi")
             .select(F.lit("customer_invoice").alias("source"), "invoice_number", "invoice_status", "total", *LANDED_FIELDS))
     board = stage(wo.select(F.concat(F.lit("works_order_"), F.col("source")).alias("source"),

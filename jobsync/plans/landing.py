@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsync.functions.address import landed_address
 from jobsync.functions.dates import DEFAULT_AS_OF, as_of_day, text_utc_day
-from jobsync.functions.jsonval import MONEY, first_positive, vfield, vnumber, vnumeric, vpick, vtext
+from jobsync.functions.jsonval import MONEY, first_positive, vfield, vnumeric, vpick, vtext
 from jobsync.functions.text import is_truthy, pick
 from jobsync.operators.ordering import global_index
 from jobsync.parts import add_rows
@@ -19,6 +20,11 @@ from jobsync.sources import walk
 from jobsync.sources.tables import read_table, table_path
 
 
+# An invoice made from a works order holds this amount where none is known, and falls due after these days.
+NOMINAL = 0.01
+ORDER_DUE_DAYS = 30
+
+
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_pages")
 
@@ -139,11 +145,13 @@ def invoice_records(spark: SparkSession, root: str) -> DataFrame:
 def works_order_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Landed works orders turned into invoices: embedded ones as they are, otherwise
     one ready-to-invoice row per order."""
-    return works_order_rows(_pages(spark, root)).drop(*LANDED_FIELDS)
+    rows = works_order_rows(_pages(spark, root))
+    return rows.withColumn("total", F.when(F.col("source") == "generated", F.col("total"))).drop(*LANDED_FIELDS)
 
 
-def works_order_rows(pages: DataFrame) -> DataFrame:
-    """The invoices of works orders with what each order says about its job."""
+def works_order_rows(pages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The invoices of works orders with what each order says about its job.  Those made from an order
+    fall due ``ORDER_DUE_DAYS`` after as_of."""
     r = pg.scan_records(pages, ["works_orders"]).withColumn("order_id", vtext("rec", "id"))
     # Orders without an id are told apart by where they landed.
     own = F.coalesce("order_id", F.concat_ws("/", F.lit(""), "request", "page", "position"))
@@ -157,16 +165,22 @@ def works_order_rows(pages: DataFrame) -> DataFrame:
          .select("order_id", F.lit("embedded").alias("source"),
                  vpick("inv", "invoice_number", "number", "public_id", "id").alias("invoice_number"),
                  F.coalesce(pick(vtext("inv", "status")), F.lit("Unknown")).alias("invoice_status"),
-                 F.lit(None).cast(MONEY).alias("total"), *landed_fields()))
+                 invoice_total("inv").alias("total"), *landed_fields("inv", "rec")))
     g = (first.filter(embedded.isNull())
          .select("order_id", F.lit("generated").alias("source"),
                  vpick("rec", "order_number", "id").alias("invoice_number"),
                  F.lit("Ready to invoice").alias("invoice_status"),
-                 F.coalesce(F.when(vnumber("rec", "total") > 0, vnumber("rec", "total")),
-                            F.lit(0.01).cast(MONEY)).alias("total"), *landed_fields()))
+                 first_positive("rec", ["total"], NOMINAL).alias("total"), *landed_fields())
+         .withColumns({"amount_paid": F.lit(NOMINAL).cast(MONEY), "done": F.lit(False),
+                       "due_date": F.date_add(as_of_day(as_of), ORDER_DUE_DAYS)}))
     return e.unionByName(g)
 
 
+def invoice_total(rec: str) -> Column:
+    """What a landed invoice says it amounts to; null when it doesn't."""
+    return F.coalesce(*[vnumeric(rec, f) for f in ("total", "claim_amount_incl_tax", "draft_claim_amount_incl_tax")])
+
+
 SUMMARY_FEEDS = ["active_jobs", "closed_search", "modified_jobs", "created_jobs"]
 
 
@@ -195,19 +209,25 @@ CLOSED_TERMS = ["completed", "invoiced", "paid"]
 def closed_job_feed(spark: SparkSession, root: str) -> DataFrame:
     """The closed searches as one job list: one entry per job number at its first
     position, carrying the values of its last occurrence."""
+    idx = global_index(closed_jobs(_pages(spark, root)), [F.col("first")], "ord")
+    return idx.select("job_number", "ord", "v.status", "v.customer")
+
+
+def closed_jobs(pages: DataFrame) -> DataFrame:
+    """Per job number of the closed-status searches, where it comes first and its last values (``v``)."""
     from jobsync.plans.common import summaries
 
-    s = summaries(_pages(spark, root), ["closed_search"]).filter(F.col("job_number").isNotNull())
+    s = summaries(pages, ["closed_search"]).filter(F.col("job_number").isNotNull())
     term = F.lit(len(CLOSED_TERMS))
     for i, t in reversed(list(enumerate(CLOSED_TERMS))):
         term = F.when(F.lower(F.col("request")).contains(t), F.lit(i)).otherwise(term)
     s = s.withColumn("term_rank", term)
     order = F.struct("term_rank", "request", "page", "position")
     vals = F.struct(pick(vtext("rec", "job_status"), vtext("rec", "status_name"), vtext("rec", "status")).alias("status"),
-                    pick(vtext("rec", "customer_full_name"), vtext("rec", "customer_name")).alias("customer"))
-    per = s.groupBy("job_number").agg(F.min(order).alias("first"), F.max_by(vals, order).alias("v"))
-    idx = global_index(per, [F.col("first")], "ord")
-    return idx.select("job_number", "ord", "v.status", "v.customer")
+                    pick(vtext("rec", "customer_full_name"), vtext("rec", "customer_name")).alias("customer"),
+                    pick(vtext("rec", "brief_description")).alias("description"), pick(vtext("rec", "job_type_name")).alias("job_type"),
+                    landed_address("rec").alias("site_address"), text_utc_day(vtext("rec", "created_at")).alias("created_date"))
+    return s.groupBy("job_number").agg(F.min(order).alias("first"), F.max_by(vals, order).alias("v"))
 
 
 def append_minimal_jobs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, name: str | None = None) -> DataFrame:
@@ -233,9 +253,7 @@ def invoice_drift(spark: SparkSession, root: str) -> DataFrame:
     r = r.withColumn(
         "number", vpick("rec", "invoice_number", "number", "public_id"))
     feed = newest_per_job(r, "number").select(
-        "number", vtext("rec", "status").alias("f_status"),
-        F.coalesce(*[vnumeric("rec", f) for f in ("total", "claim_amount_incl_tax", "draft_claim_amount_incl_tax")])
-        .alias("f_total"), F.lit(True).alias("in_feed"))
+        "number", vtext("rec", "status").alias("f_status"), invoice_total("rec").alias("f_total"), F.lit(True).alias("in_feed"))
     t = read_table(spark, root, "target_invoices")
     tgt = (t.filter(~is_blank(F.col("invoice_number"))).groupBy(F.col("invoice_number").alias("number"))
            .agg(F.min_by(F.struct("invoice_status", "total"), F.col("record_id")).alias("t"))

@@ -15,7 +15,7 @@ from jobsync.plans.sql import oracle_queries
 from jobsync.sources.tables import SYNC_TABLES
 
 MODULES = ["audits", "changes", "details", "landing", "selection", "invoices", "jobs_sync", "contacts", "analysis", "reconcile",
-           "customers", "job_invoices", "completion", "billing", "tracking",
+           "customers", "job_invoices", "completion", "billing", "tracking", "works_orders",
            "jobsync.streaming.jobs"]
 
 
