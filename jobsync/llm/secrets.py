@@ -4,13 +4,14 @@ The patterns find assignments to a telling name (``token = "..."``), cloud acces
 keys and long hexadecimal runs.  What they find over the whole corpus serves as
 labelled credentials: for each kind, a prefix tree of the credentials' characters is
 reduced to a probabilistic automaton by merging states whose continuations are
-statistically compatible (ALERGIA, with Hoeffding's bound).  A further automaton is
-inferred from ordinary long strings.  Every other long string of every text is then
-scored by how much better a credential format explains it than ordinary text does,
-which finds credentials that no pattern names.
+statistically compatible (ALERGIA, with Hoeffding's bound).  Ordinary text is described
+by how often each character follows another in all other distinct long strings of the corpus.
+Every such string is then scored by how much better a credential format explains it than
+ordinary text does, which finds credentials that no pattern names.
 
-Automata are inferred from at most EXAMPLES distinct strings a kind, chosen by hash,
-one task a kind; all else covers every text.  Texts are read twice and never shuffled.
+Formats are inferred from about EXAMPLES distinct credentials a kind, chosen by hash, of
+at most LONGEST characters each, one task a kind; all else covers every text.  Texts are
+read twice; only their distinct long strings are shuffled.
 
 Defined results: a null text counts as empty; spans count characters, end exclusive;
 without any pattern match in the corpus no format is known and only patterns count;
@@ -22,14 +23,18 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import deque
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsync.pyship import ship_by_value
+from jobsync.sinks import stage
 from jobsync.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -44,6 +49,7 @@ LEAST = {"assign": 8, "access": 16, "hex": 32, "format": 16}  # characters
 KINDS = list(LEAST)  # in the order in which spans of one start are listed
 
 EXAMPLES = 1_000
+LONGEST = 256
 CONFIDENCE = 0.05  # of the compatibility test: smaller merges more
 MARGIN = 0.7  # nats a character by which a credential format must beat ordinary text
 SYMBOLS = 68  # characters of a credential: letters in either case, digits and +/_.=-
@@ -71,20 +77,62 @@ def find(text: str) -> tuple[list[tuple[str, int, int, str]], list[tuple[str, in
             at += len(word)
     found.sort(key=order)
     if found:
-        others = [o for o in others if all(o[2] <= f[1] or f[2] <= o[1] for f in found)]
+        starts, reach = [f[1] for f in found], [0, *accumulate((f[2] for f in found), max)]
+        others = [o for o in others if reach[bisect_left(starts, o[2])] <= o[1]]
     return found, others
 
 
-def examples(documents: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` distinct strings of each kind: credentials that the patterns find,
-    and ordinary long strings ("format")."""
+def strings(documents: DataFrame) -> DataFrame:
+    """The distinct ``value`` of each ``kind``: credentials that the patterns find, and the other long strings ("format")."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame(sorted({(s[0], s[3]) for t in b["text"] for spans in find(t) for s in spans}), columns=["kind", "value"])
 
-    spans = documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "kind string, value string")
-    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    return spans.distinct().withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= most).drop("n")
+    return documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "kind string, value string").distinct()
+
+
+def examples(credentials: DataFrame, most: int) -> DataFrame:
+    """``most`` credentials of each kind (all, if fewer).  Those whose hash is too large to be among them
+    are left out first, so that no task meets all of a kind."""
+    short = credentials.filter(F.length("value") <= LONGEST)
+    share = F.broadcast(short.groupBy("kind").agg((3 * most / F.count(F.lit(1))).alias("share")))
+    place = F.pmod(F.xxhash64("value"), F.lit(1 << 30)) / float(1 << 30)
+    near = short.join(share, "kind").filter(place < F.col("share"))
+    by_hash = Window.partitionBy("kind").orderBy(place, "value")
+    return near.withColumn("at", F.row_number().over(by_hash)).filter(F.col("at") <= most).select("kind", "value")
+
+
+def steps(string: str) -> list[str]:
+    """A string's first character, each pair of neighbours, and its last character before a blank."""
+    return [string[0], *map("".join, pairwise(string)), string[-1] + " "]
+
+
+class Ordinary:
+    """Ordinary text: how often each character follows another in the long strings of the corpus."""
+
+    def __init__(self, counts: dict[str, int]):
+        self.counts, self.totals = Counter(counts), Counter()
+        for step, n in counts.items():
+            self.totals[step[:-1]] += n
+
+    @classmethod
+    def of(cls, long_strings: DataFrame) -> Ordinary:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            counts: Counter = Counter()
+            for b in batches:
+                for s in b["value"]:
+                    counts.update(steps(s))
+            yield pd.DataFrame(counts.items(), columns=["step", "n"])
+
+        sums = long_strings.select("value").mapInPandas(run, "step string, n long").groupBy("step").agg(F.sum("n").alias("n"))
+        return cls({r["step"]: r["n"] for r in sums.collect()})  # at most one row for each pair of SYMBOLS characters
+
+    def likelihood(self, string: str) -> float:
+        """Log likelihood of a string of the corpus, judged by the other strings."""
+        own, at = Counter(steps(string)), Counter(string)
+        at[""] = 1
+        return sum(n * math.log((max(self.counts[step] - n, 0) + 0.5) / (max(self.totals[step[:-1]] - at[step[:-1]], 0) + 0.5 * SYMBOLS + 0.5))
+                   for step, n in own.items())
 
 
 class Automaton:
@@ -110,6 +158,11 @@ class Automaton:
             ends[q] += 1
         return cls(follow, ends)
 
+    @cached_property
+    def totals(self) -> list[int]:
+        """``total`` of every state of a finished automaton."""
+        return [self.total(q) for q in range(len(self.ends))]
+
     def total(self, q: int) -> int:
         return self.ends[q] + sum(n for _, n in self.follow[q].values())
 
@@ -170,31 +223,32 @@ class Automaton:
         out, q = 0.0, 0
         for c in string:
             to, n = self.follow[q].get(c, (q, 0))
-            out += math.log((n + 0.5) / (self.total(q) + 0.5 * SYMBOLS + 0.5))
+            out += math.log((n + 0.5) / (self.totals[q] + 0.5 * SYMBOLS + 0.5))
             q = to
-        return out + math.log((self.ends[q] + 0.5) / (self.total(q) + 0.5 * SYMBOLS + 0.5))
+        return out + math.log((self.ends[q] + 0.5) / (self.totals[q] + 0.5 * SYMBOLS + 0.5))
 
 
-def infer(documents: DataFrame, most: int = EXAMPLES) -> dict[str, Automaton]:
-    """The automaton of each kind of credential, and of ordinary long strings ("format")."""
+def infer(documents: DataFrame, most: int = EXAMPLES) -> dict[str, Automaton | Ordinary]:
+    """The automaton of each kind of credential, and ordinary text ("format")."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         a = Automaton.tree(sorted(rows["value"])).reduce()
         steps = [[[symbol, *step] for symbol, step in f.items()] for f in a.follow]
         return pd.DataFrame({"kind": rows["kind"].iloc[:1], "automaton": [json.dumps([steps, a.ends])]})
 
-    models = {}
-    for r in examples(documents, most).groupBy("kind").applyInPandas(run, "kind string, automaton string").collect():
+    seen = stage(strings(documents), "long_strings")
+    models = {"format": Ordinary.of(seen.filter("kind = 'format'"))}
+    for r in examples(seen.filter("kind <> 'format'"), most).groupBy("kind").applyInPandas(run, "kind string, automaton string").collect():
         steps, ends = json.loads(r["automaton"])
         models[r["kind"]] = Automaton([{symbol: [to, n] for symbol, to, n in f} for f in steps], ends)
     return models
 
 
-def locate(text: str, models: dict[str, Automaton]) -> tuple[list[tuple], list[tuple]]:
+def locate(text: str, models: dict[str, Automaton | Ordinary]) -> tuple[list[tuple], list[tuple]]:
     """The pattern matches of a text, and all its secrets: also the long strings that some
     credential format explains clearly better than ordinary text does."""
     found, others = find(text)
     formats = [m for kind, m in models.items() if kind != "format"]
-    if not formats or "format" not in models:
+    if not formats:
         return found, found
     more = []
     for s in others:

@@ -3,11 +3,12 @@
 A rule names a host and the start of a path, and allows or blocks; it fits the host and all
 its subdomains, and the longest fitting rule decides.  For the other pages the host decides.
 Hosts form a graph: a page links its host with every host it names in a link or a mail
-address, and a subdomain and its parent domain stand for each other.  Trust starts at the
+address, and a subdomain and its parent domain stand for each other, up to the suffixes
+under which anyone can register (``SUFFIX``).  Trust starts at the
 hosts that have more pages allowed than blocked and follows links (personalised PageRank);
 distrust starts at the others and goes backwards, to the hosts that link there.  Both are in
-units of a host whose pages are all ruled one way.  A host whose distrust exceeds its trust by
-``most`` is blocked.
+units of a host whose pages are all ruled one way, and are passed on until no host receives
+more than ``SETTLED`` at once.  A host whose distrust exceeds its trust by ``most`` is blocked.
 
 Defined results: a null url, or one without ``://``, has an empty host and path and is
 allowed, as is a host that neither trust nor distrust reaches; null html names no host;
@@ -35,7 +36,9 @@ class Rule(NamedTuple):
 RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 FOLLOWED = 0.85  # share of a host's trust that it passes on
-ROUNDS = 15
+SETTLED = 0.005
+# Suffixes shared by unrelated sites: a country's general second level, such as co.uk.
+SUFFIX = r"^(ac|co|com|edu|go|gob|gov|govt|gouv|ltd|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
 NAMED = r"(?://|@)([A-Za-z0-9.-]+\.[A-Za-z]{2,})"
 
 
@@ -69,7 +72,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     # a.b.c -> (a.b.c, b.c); a domain of two labels has no parent.
     up = hosts.select(F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda k: F.struct(
         F.array_join(F.slice(labels, k, F.size(labels)), ".").alias("src"),
-        F.array_join(F.slice(labels, k + 1, F.size(labels)), ".").alias("dst")))).alias("e")).select("e.*").filter("dst LIKE '%.%'").distinct()
+        F.array_join(F.slice(labels, k + 1, F.size(labels)), ".").alias("dst")))).alias("e")).select("e.*").filter(F.contains("dst", F.lit(".")) & ~F.rlike("dst", F.lit(SUFFIX))).distinct()
     family = up.union(up.select("dst", "src")).withColumn("n", F.lit(1).cast("long"))
     return named.unionByName(family).filter("src <> dst").groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
@@ -81,14 +84,17 @@ def trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = stage(both.join(total, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("n") / F.col("total")).alias("part")), "host_links")
     start = seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("allowed") - F.col("blocked"), F.lit("distrust"), F.col("blocked") - F.col("allowed"))).alias("kind", "rank")).filter("rank > 0")
-    start = rank = stage(start, "host_seeds")
-    for turn in range(1, ROUNDS + 1):
-        passed = rank.join(edges, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("part") * FOLLOWED).alias("rank"))
-        rank = passed.union(start.select("kind", "host", F.col("rank") * (1 - FOLLOWED))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if turn % 5 == 0:
-            rank = stage(rank, "host_trust")
-    of = lambda kind: (F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)) / (1 - FOLLOWED)).alias(kind)
-    return rank.groupBy("host").agg(of("trust"), of("distrust"))
+    # Per host what it holds so far (rank) and what it received last and has yet to pass on (moving).
+    now = stage(start.withColumn("moving", F.col("rank")), "host_seeds")
+    while (now.agg(F.max("moving")).first()[0] or 0.0) > SETTLED:
+        for _ in range(5):
+            passed = now.join(edges, ["kind", "host"]).select(
+                "kind", F.col("dst").alias("host"), (F.col("moving") * F.col("part") * FOLLOWED).alias("moving"))
+            now = (now.select("kind", "host", "rank", F.lit(0.0).alias("moving")).union(passed.select("kind", "host", "moving", "moving"))
+                   .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving")))
+        now = stage(now, "host_trust")
+    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
+    return now.groupBy("host").agg(of("trust"), of("distrust"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], most: float = 0.5) -> DataFrame:

@@ -248,3 +248,27 @@ def test_ids_decode_to_every_text(spark):
     got = {r["doc_id"]: r for r in pieces.round_trip(rows).collect()}
     assert len(got) == len(texts) and all(r["restored"] for r in got.values())
     assert got[0]["ids"] is None and got[1]["ids"] == [] and got[2]["ids"] == got[3]["ids"]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_secrets_equal_a_plain_search(seed):
+    # Made-up credentials and near misses in any order.
+    rng = random.Random(seed)
+    parts = ["token", "API_KEY", "passwd", "=", ": ", "'", '"', " ", "\n", "\u2003", "AKIA", "Z9" * 7, "0f" * 17, "b" * 31, "caf\u00e9", "word", "x_/y+" * 4]
+    t = "".join(rng.choices(parts, k=300))
+    group = {"assign": 2, "access": 0, "hex": 0}
+    want = [(kind, m.start(), m.end()) for kind, p in (("assign", secrets.ASSIGN), ("access", secrets.ACCESS), ("hex", secrets.HEX))
+            for m in p.finditer(t) if len(m[group[kind]]) >= secrets.LEAST[kind]]
+    found, others = secrets.find(t)
+    assert [s[:3] for s in found] == sorted(want, key=secrets.order) and want
+    assert [o[:3] for o in others] == [("format", m.start(), m.end()) for m in secrets.LONG.finditer(t) if len(m[0]) >= secrets.LEAST["format"]
+                                       and all(m.end() <= a or b <= m.start() for _, a, b in want)]
+
+
+def test_ordinary_text_is_learnt_from_every_distinct_long_string(spark):
+    rows = [(i, f"{'ab' * 10} {'z' * 50_000} {'xy' * 10}{i + 10} token={'d' * 20}") for i in range(40)] + [(99, None)]
+    seen = secrets.strings(documents(spark, rows).repartition(7))
+    got = secrets.Ordinary.of(seen.filter("kind = 'format'"))
+    assert {s: got.counts[s] for s in ("a", "ab", "ba", "b ", "z", "zz", "z ", "x", "xy", "yx")} == {
+        "a": 1, "ab": 10, "ba": 9, "b ": 1, "z": 1, "zz": 49_999, "z ": 1, "x": 40, "xy": 400, "yx": 360}
+    assert [tuple(r) for r in seen.filter("kind <> 'format'").collect()] == [("assign", "d" * 20)]

@@ -102,3 +102,25 @@ def test_url_rules_and_trust(spark):
     assert (got[2].rule, got[2].verdict) == ("org/", "allow")
     assert all((got[i].host, got[i].path, got[i].rule, got[i].verdict) == ("", "", None, "allow") for i in (3, 4))
     assert got[7].rule is None and got[7].verdict == "block" and got[8].verdict == "block" and got[9].verdict == "allow"
+
+
+def test_trust_equals_the_solved_equations(spark):
+    rng = np.random.default_rng(4)
+    n = 30
+    counts = rng.integers(1, 5, (n, n)) * (rng.random((n, n)) < 0.1) * (1 - np.eye(n, dtype=int))
+    counts[5] = 0  # links nowhere
+    links = spark.createDataFrame([(f"h{i}", f"h{j}", int(counts[i, j])) for i, j in zip(*counts.nonzero())], "src string, dst string, n long")
+    allowed, blocked = (np.arange(n) % 7 == 0) * 1.0, (np.arange(n) % 7 == 3) * 1.0
+    seeds = spark.createDataFrame([(f"h{i}", float(allowed[i]), float(blocked[i])) for i in range(n)], "host string, allowed double, blocked double")
+    got = {r.host: r for r in url_filter.trust(links, seeds).collect()}
+    for name, m, start in (("trust", counts, allowed), ("distrust", counts.T, blocked)):
+        part = m / np.maximum(m.sum(axis=1, keepdims=True), 1)
+        want = np.linalg.solve(np.eye(n) - url_filter.FOLLOWED * part.T, start)
+        assert all(abs((got[f"h{i}"][name] if f"h{i}" in got else 0.0) - want[i]) < 0.1 for i in range(n))
+
+
+def test_sites_under_one_suffix_share_no_trust(spark):
+    pages = spark.createDataFrame([("www.shop.co.uk", ""), ("bank.co.uk", "//a.example.com/x")], "host string, html string")
+    got = {(r.src, r.dst) for r in url_filter.host_links(pages).collect()}
+    assert got == {("www.shop.co.uk", "shop.co.uk"), ("shop.co.uk", "www.shop.co.uk"), ("bank.co.uk", "a.example.com"),
+                   ("a.example.com", "example.com"), ("example.com", "a.example.com")}
