@@ -81,16 +81,18 @@ def trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` from ``seeds`` (host, allowed, blocked)."""
     both = links.select(F.lit("trust").alias("kind"), "src", "dst", "n").union(links.select(F.lit("distrust"), "dst", "src", "n"))
     total = both.groupBy("kind", "src").agg(F.sum("n").alias("total"))
-    edges = stage(both.join(total, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("n") / F.col("total")).alias("part")), "host_links")
+    # A host's edge to itself, which has no part, carries what it holds.
+    own = total.select("kind", F.col("src").alias("host"), F.col("src").alias("dst"), F.lit(None).cast("double").alias("part"))
+    edges = stage(both.join(total, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("n") / F.col("total")).alias("part")).union(own), "host_links")
     start = seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("allowed") - F.col("blocked"), F.lit("distrust"), F.col("blocked") - F.col("allowed"))).alias("kind", "rank")).filter("rank > 0")
     # Per host what it holds so far (rank) and what it received last and has yet to pass on (moving).
     now = stage(start.withColumn("moving", F.col("rank")), "host_seeds")
     while (now.agg(F.max("moving")).first()[0] or 0.0) > SETTLED:
         for _ in range(5):
-            passed = now.join(edges, ["kind", "host"]).select(
-                "kind", F.col("dst").alias("host"), (F.col("moving") * F.col("part") * FOLLOWED).alias("moving"))
-            now = (now.select("kind", "host", "rank", F.lit(0.0).alias("moving")).union(passed.select("kind", "host", "moving", "moving"))
+            passed = F.col("moving") * F.col("part") * FOLLOWED
+            now = (now.join(edges, ["kind", "host"], "left")
+                   .select("kind", F.coalesce("dst", "host").alias("host"), F.coalesce(passed, "rank").alias("rank"), F.coalesce(passed, F.lit(0.0)).alias("moving"))
                    .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving")))
         now = stage(now, "host_trust")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
