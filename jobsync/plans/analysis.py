@@ -12,7 +12,7 @@ from jobsync.functions.keys import detail_job_number
 from jobsync.operators.clusters import components, identifiers
 from jobsync.operators.quarantine import map_with_quarantine as apply_isolated
 from jobsync.pyship import ship_by_value
-from jobsync.sinks import stage
+from jobsync.sinks import new_version_name, stage, warehouse
 from jobsync.sources import details as det
 from jobsync.sources.tables import read_table
 
@@ -99,8 +99,9 @@ def invoice_training_rows(spark: SparkSession, root: str) -> DataFrame:
 def invoice_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """A logistic regression learning from job type, status, description words and
     age whether a job carries invoices.  Trained on four in five jobs (by job
-    number), it scores every job; ``heldout`` marks the jobs it never saw."""
-    from pyspark.ml import Pipeline
+    number), it scores every job; ``heldout`` marks the jobs it never saw.  The model is
+    kept under ``models/invoice_likelihood``."""
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, Tokenizer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -114,8 +115,10 @@ def invoice_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
         VectorAssembler(inputCols=["type_v", "status_v", "words_v", "age_days"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipe.fit(rows.filter(~F.col("heldout")))
-    scored = model.transform(rows)
+    # A fitted model refers to its session, which tasks can't always be sent; the stored model is free of it.
+    path = f"{warehouse(spark)}/models/invoice_likelihood/{new_version_name()}"
+    pipe.fit(rows.filter(~F.col("heldout"))).save(path)
+    scored = PipelineModel.load(path).transform(rows)
     return scored.select("job_number", "heldout", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("score"),
                          F.col("prediction").cast("int").alias("predicted"))

@@ -9,8 +9,10 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from jobsync.plans import analysis
 from jobsync.plans.analysis import contact_clusters, invoice_likelihood_model, map_with_quarantine
 from jobsync.plans.jobs_sync import sync_incremental
 from jobsync.plans.selection import fill_invoice_quota
@@ -188,3 +190,16 @@ def test_invoice_model_beats_baseline_and_hand_rules_on_heldout_jobs(spark, data
     rule_acc = (held.join(rules, "job_number", "left")
                 .agg(F.avg((F.coalesce("flag", F.lit(0)) == F.col("label")).cast("double"))).first()[0])
     assert r["acc"] > rule_acc
+
+
+def test_invoice_model_scores_jobs_after_an_observed_count(spark, monkeypatch):
+    rows = spark.range(60).select(F.concat(F.lit("NW-"), "id").alias("job_number"), F.lit("Service").alias("job_type"),
+                                  F.when(F.col("id") % 2 == 0, "paid").otherwise("active").alias("status"), F.lit("tap").alias("description"),
+                                  F.lit(1.0).alias("age_days"), (F.col("id") % 2 == 0).cast("double").alias("label"),
+                                  (F.col("id") % 5 == 0).alias("heldout"))
+    monkeypatch.setattr(analysis, "invoice_training_rows", lambda *_: rows)
+    seen = Observation()
+    spark.range(1).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 1}
+    got = invoice_likelihood_model(spark, "").collect()
+    assert len(got) == 60 and all(r.predicted == r.label for r in got)
