@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -33,6 +33,7 @@ ship_by_value(__name__)
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 200_000  # words a task keeps
+HELD = 256  # rows converted at a time, as a text's ids take several times its room
 UNCOVERED = 10.0  # how far a character given as bytes scores below the lowest piece
 
 BYTES = (1, 0.0, -1)  # in place of a piece: one character given as its bytes
@@ -130,13 +131,18 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def converted(batches: Iterable[pd.Series], convert: Callable) -> Iterator[pd.Series]:
+    """Every value converted, a few rows at a time; null stays null."""
+    for rows in batches:
+        for at in range(0, len(rows), HELD):
+            yield pd.Series([None if r is None else convert(r) for r in rows.iloc[at:at + HELD]], dtype=object)
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of a text column, as array<int>."""
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(vocabulary)
-        for texts in batches:
-            yield pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
+        yield from converted(batches, Codec(vocabulary).encode)
 
     return ids(text)
 
@@ -145,9 +151,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of a column of ids."""
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(vocabulary)
-        for rows in batches:
-            yield pd.Series([None if r is None else codec.decode(r) for r in rows], dtype=object)
+        yield from converted(batches, Codec(vocabulary).decode)
 
     return texts(ids)
 

@@ -12,6 +12,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,13 @@ def test_inferred_formats_find_credentials_without_a_name(spark):
     assert masked[501].text == rows[151][1] and masked[502].text is None
 
 
+def test_rows_are_converted_a_few_at_a_time():
+    seen = []
+    parts = pieces.converted([pd.Series(["a", None] * pieces.HELD)], lambda t: seen.append(t) or [1])
+    assert len(next(parts)) == pieces.HELD and len(seen) == pieces.HELD // 2
+    assert sum(map(len, parts)) == pieces.HELD
+
+
 def test_pieces_have_the_best_score_and_restore_every_text(spark):
     vocabulary = pieces.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     codec = pieces.Codec(vocabulary)
