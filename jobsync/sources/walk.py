@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ ship_by_value(__name__)
 
 STATUS_KEYS = ("job_status", "status_name", "status", "job_status_name")
 TYPE_KEYS = ("job_type_name", "job_type")
+HELD = 20_000  # matches that a task holds before it sends them on
 
 
 def _load(body: str):
@@ -55,18 +57,26 @@ def _truthy(v) -> bool:
     return not (v is None or v is False or v == "" or (isinstance(v, (int, float)) and not isinstance(v, bool) and v == 0))
 
 
-def _nodes(doc, path=()):
+def _members(v, path: tuple) -> Iterator[tuple]:
+    if isinstance(v, dict):
+        return ((x, path + (k,)) for k, x in v.items())
+    path += ("[]",)
+    return ((x, path) for x in v)
+
+
+def _nodes(doc) -> Iterator[tuple]:
     """Every value with its key path (object keys; '[]' for array elements)."""
-    stack = [(doc, path)]
-    while stack:
-        v, p = stack.pop()
-        yield v, p
-        if isinstance(v, dict):
-            for k, x in reversed(list(v.items())):
-                stack.append((x, p + (k,)))
-        elif isinstance(v, list):
-            for x in reversed(v):
-                stack.append((x, p + ("[]",)))
+    yield doc, ()
+    # One iterator for each level: a list of all jobs isn't copied to be walked.
+    levels = [_members(doc, ())] if isinstance(doc, (dict, list)) else []
+    while levels:
+        for v, p in levels[-1]:
+            yield v, p
+            if isinstance(v, (dict, list)):
+                levels.append(_members(v, p))
+                break
+        else:
+            levels.pop()
 
 
 def _job_ids(doc) -> Iterator[tuple]:
@@ -142,26 +152,31 @@ _VISITORS = {
 
 
 def _harvest(kind: str, carry: list[str]):
-    visit, _ = _VISITORS[kind]
+    visit, schema = _VISITORS[kind]
+    cols = carry + [c.split()[0] for c in schema.split(", ")]
+
+    def matches(b: pd.DataFrame) -> Iterator[tuple]:
+        keep = [b[c].tolist() for c in carry]
+        for i, body in enumerate(b["body"]):
+            doc, ok = _load(body)
+            if not ok:
+                continue
+            pre = tuple(k[i] for k in keep)
+            seen = set() if kind in ("job_ids", "invoice_refs", "statuses_types") else None
+            for r in visit(doc):
+                if seen is not None:
+                    if r in seen:
+                        continue
+                    if len(seen) >= HELD:
+                        seen.clear()
+                    seen.add(r)
+                yield pre + r
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = []
-            keep = [b[c].tolist() for c in carry]
-            for i, body in enumerate(b["body"].tolist()):
-                doc, ok = _load(body)
-                if not ok:
-                    continue
-                pre = tuple(k[i] for k in keep)
-                seen = set() if kind in ("job_ids", "invoice_refs", "statuses_types") else None
-                for r in visit(doc):
-                    if seen is not None:
-                        if r in seen:
-                            continue
-                        seen.add(r)
-                    rows.append(pre + r)
-            cols = carry + [c.split()[0] for c in _VISITORS[kind][1].split(", ")]
-            yield pd.DataFrame(rows, columns=cols)
+            found = matches(b)
+            while rows := list(islice(found, HELD)):
+                yield pd.DataFrame(rows, columns=cols)
 
     return run
 
@@ -172,7 +187,8 @@ def harvest(pages: DataFrame, kind: str, feeds: list[str] | None = None,
 
     ``carry`` names page columns copied to every match (e.g. feed, request, page); then
     each distinct landing is walked once.  Without it, bodies are walked where they are
-    read, and a page that landed twice repeats its matches.
+    read, and a page that landed twice repeats its matches.  A document with very many
+    matches may repeat some of them.
     """
     if carry:
         landings = distinct_landings(pages, feeds)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
+
+from jobsync.sources import walk
 from jobsync.sources.walk import harvest, profile_paths
 
 
@@ -20,6 +23,19 @@ def test_job_ids_at_any_depth(spark):
     assert got == ["1", "2", "3", "5"]
 
 
+def test_a_key_with_escapes_is_found(spark):
+    docs = [r'{"job\u005fids": [1]}', {"other": [2]}, {"jobs": {"job_ids": [3]}}]
+    assert sorted(r.job_id for r in harvest(pages(spark, docs), "job_ids").collect()) == ["1", "3"]
+
+
+def test_many_matches_of_one_document_are_sent_in_parts():
+    n = 2 * walk.HELD + 5
+    body = json.dumps({"a": {"job_ids": list(range(n))}, "b": {"job_ids": [str(n)]}})
+    parts = list(walk._harvest("job_ids", [])(iter([pd.DataFrame({"body": [body, "{bad"]})])))
+    assert max(map(len, parts)) <= walk.HELD
+    assert sorted(int(i) for p in parts for i in p.job_id) == list(range(n + 1))
+
+
 def test_invoice_refs_only_under_to_invoice_params(spark):
     doc = {"value": {"active": {"s": {"sections": {"to_invoice": {"params": {"works_order_ids": [7, "8"],
                                                                             "customer_invoice_ids": [9]}},
