@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsync.pyship import ship_by_value
@@ -150,6 +150,9 @@ _VISITORS = {
     "statuses_types": (_statuses_types, "kind string, value string"),
 }
 
+# A key without which a document has no match.
+_NEEDED = {"job_ids": "job_ids", "invoice_refs": "to_invoice"}
+
 
 def _harvest(kind: str, carry: list[str]):
     visit, schema = _VISITORS[kind]
@@ -181,6 +184,11 @@ def _harvest(kind: str, carry: list[str]):
     return run
 
 
+def _may_hold(key: str) -> Column:
+    """Whether a JSON text can have the key, which may be written with escapes."""
+    return F.col("body").contains(key) | F.col("body").contains("\\u")
+
+
 def harvest(pages: DataFrame, kind: str, feeds: list[str] | None = None,
             carry: tuple[str, ...] = ()) -> DataFrame:
     """Matches of one walk over every valid landing of the feeds.
@@ -195,6 +203,8 @@ def harvest(pages: DataFrame, kind: str, feeds: list[str] | None = None,
     else:
         landings = pages if feeds is None else pages.filter(F.col("feed").isin(feeds))
     landings = landings.select(*carry, "body")
+    if kind in _NEEDED:
+        landings = landings.filter(_may_hold(_NEEDED[kind]))
     schema_carry = ", ".join(f"{c} {dict(landings.dtypes)[c]}" for c in carry)
     schema = (schema_carry + ", " if carry else "") + _VISITORS[kind][1]
     return landings.mapInPandas(_harvest(kind, list(carry)), schema)
