@@ -73,5 +73,5 @@ def with_changes(table: DataFrame, changes: DataFrame, row: str, version: str) -
     whole rows as the struct ``row`` and when they were written as ``version``."""
     newest = (changes.filter(F.col(row).isNotNull()).groupBy(F.col(f"{row}.{RID}").alias("_id"))
               .agg(F.max_by(row, version).alias("_new")))
-    joined = table.join(newest, F.col(RID) == F.col("_id"), "left")
+    joined = table.join(newest.hint("merge"), F.col(RID) == F.col("_id"), "left")
     return joined.select(*[F.when(F.col("_id").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in table.columns])
